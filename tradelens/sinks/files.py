@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(filesystem(spark, path).exists(hadoop_path(spark, path)))
 
 
+def matches_any(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` (a file, a folder or a glob) names at least one existing entry."""
+    found = filesystem(spark, path).globStatus(hadoop_path(spark, path))
+    return found is not None and len(found) > 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs = filesystem(spark, folder)
     p = hadoop_path(spark, folder)

@@ -54,6 +54,12 @@ def read_published(spark: SparkSession, root: str, year: int | None = None) -> D
     return df
 
 
+# Most new files whose names are broadcast to every task when picking their lines;
+# a larger set is joined by shuffling instead. Names are short paths, so this bounds
+# the broadcast to a few tens of megabytes.
+MAX_BROADCAST_FILES = 200_000
+
+
 def _committed_runs(spark: SparkSession, root: str) -> list[str]:
     return [n for n in files.list_names(spark, f"{root}/{_COMMITS}") if not n.endswith(".tmp")]
 
@@ -69,23 +75,39 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{root}/data/run={r}" for r in runs])
 
 
+def ingested_files(spark: SparkSession, root: str) -> DataFrame:
+    """Names of the files taken by committed runs, one row each (the run manifests)."""
+    runs = _committed_runs(spark, root)
+    if not runs:
+        return spark.createDataFrame([], "file_name string")
+    return spark.read.schema("file_name string").parquet(*[f"{root}/files/run={r}" for r in runs])
+
+
 def ingest_new_files(lines: DataFrame, root: str) -> int:
     """Append the accepted rows of files not yet in the table at ``root``.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``value``. Files already present in a
-    committed run are skipped with an anti join on ``file_name`` (the joined side is
-    one row per ingested file, not per line). The new rows are written to a new run
-    folder, and the run becomes visible only when its commit marker is written; a run
-    stopped before that is ignored and its files are taken again next time.
-    Returns the number of files taken.
+    ``lines`` has ``file_name``, ``line_no`` and ``value``. A run works on file names
+    first: the distinct names of the landed lines (combined before the shuffle, so one
+    row per file and task) are anti-joined with the manifests of committed runs, and
+    the new names are written as this run's manifest. Only then are lines read, with
+    a semi join against that manifest: broadcast when it holds at most
+    ``MAX_BROADCAST_FILES`` names (the usual incremental case, no shuffle of lines),
+    shuffled otherwise. The rows go to a new run folder, and the run becomes visible
+    only when its commit marker is written; a run stopped before that is ignored and
+    its files are taken again next time. Returns the number of files taken.
     """
     spark = lines.sparkSession
-    done = read_ingested(spark, root).select("file_name").distinct()
-    new_lines = lines.join(done, on="file_name", how="left_anti")
-    new_files = new_lines.select("file_name").distinct().count()
+    run = _new_id()
+    run_files = f"{root}/files/run={run}"
+    landed = lines.select("file_name").distinct()
+    landed.join(ingested_files(spark, root), on="file_name", how="left_anti").write.parquet(run_files)
+    manifest = spark.read.schema("file_name string").parquet(run_files)
+    new_files = manifest.count()
     if new_files == 0:
+        files.remove_own_folder(spark, run_files)
         return 0
-    run = _new_id()
+    picked = F.broadcast(manifest) if new_files <= MAX_BROADCAST_FILES else manifest
+    new_lines = lines.join(picked, on="file_name", how="left_semi")
     rows = load_transactions(new_lines, keep=("file_name", "line_no"))
     rows.write.parquet(f"{root}/data/run={run}")
     files.make_dirs(spark, f"{root}/{_COMMITS}")
