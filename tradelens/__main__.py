@@ -61,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     from tradelens.plans import text_jobs
     from tradelens.sources.tables import publish_by_year
 
-    spark = SparkSession.builder.appName(f"tradelens-{args.command}").getOrCreate()
+    running = SparkSession.getActiveSession()
+    spark = running or SparkSession.builder.appName(f"tradelens-{args.command}").getOrCreate()
     try:
         if args.command == "report":
             p = ReportParams(country=args.country, year=args.year, flow=args.flow)
@@ -77,7 +78,8 @@ def main(argv: list[str] | None = None) -> int:
         log.error("%s failed: %s", args.command, exc)
         return 1
     finally:
-        spark.stop()
+        if running is None:
+            spark.stop()
     return 0
 
 
