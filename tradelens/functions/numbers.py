@@ -3,7 +3,8 @@
 Spark's own casts are more lenient than the trade-file rules: they trim padding and
 read ``inf``, ``nan`` and ``infinity`` in any case. The rules here first test the text
 against the exact grammar, then let Spark convert, so an invalid cell becomes NULL
-instead of silently turning a mean into NaN.
+instead of silently turning a mean into NaN. They are SQL expression text over an
+input expression, like :mod:`tradelens.functions.text`.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tradelens.functions.text import sql_name, sql_string
+
 # A 32-bit year: optional sign and ASCII digits; range is checked by the cast.
 INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -25,26 +28,35 @@ DOUBLE_PATTERN = (
 )
 
 
-def parse_int32(c: Column) -> Column:
+def parse_int32_sql(x: str) -> str:
     """Text to a 32-bit integer; NULL when it is not an optional sign plus ASCII
     digits within range (``+2016`` and ``02016`` are 2016; ``2016.0`` is NULL)."""
-    return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
+    return f"CASE WHEN {x} RLIKE {sql_string(INT_PATTERN)} THEN try_cast({x} AS INT) END"
 
 
-def parse_double(c: Column) -> Column:
+def parse_double_sql(x: str) -> str:
     """Text to a double; NULL unless the text follows the trade-file number grammar.
     NaN and infinities are kept; zero and negatives are valid."""
-    return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
+    return f"CASE WHEN {x} RLIKE {sql_string(DOUBLE_PATTERN)} THEN try_cast({x} AS DOUBLE) END"
+
+
+def parse_int32(x: str) -> Column:
+    return F.expr(parse_int32_sql(x))
+
+
+def parse_double(x: str) -> Column:
+    return F.expr(parse_double_sql(x))
 
 
-def as_int32(c: Column, data_type) -> Column:
-    """Accept either raw text or an already numeric column."""
+def as_int32(column: str, data_type) -> Column:
+    """A column as a 32-bit integer, whether it holds raw text or a number."""
     if isinstance(data_type, NumericType):
-        return c.cast("int")
-    return parse_int32(c)
+        return F.col(column).cast("int")
+    return parse_int32(sql_name(column))
 
 
-def as_double(c: Column, data_type) -> Column:
+def as_double(column: str, data_type) -> Column:
+    """A column as a double, whether it holds raw text or a number."""
     if isinstance(data_type, NumericType):
-        return c.cast("double")
-    return parse_double(c)
+        return F.col(column).cast("double")
+    return parse_double(sql_name(column))

@@ -1,11 +1,16 @@
-"""Column expressions for cleaning and comparing the text fields of trade records.
+"""Expressions for cleaning and comparing the text fields of trade records.
 
-Everything here returns a ``Column`` built from Spark's own functions, so the work
-stays inside whole-stage code generation on the executors.
+The rules are written once, as Spark SQL expression text over an input expression
+(usually a column name), and turned into a ``Column`` with ``F.expr``. A rule applied
+to ten fields is then a handful of calls from Python instead of hundreds, and the
+result is the same built-in expression tree, evaluated in whole-stage generated code
+on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,77 +58,102 @@ HEADER_WORDS = {
 }
 
 
-def _trim(c: Column) -> Column:
-    return F.btrim(c, F.lit(TRIM_CHARS))
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding exactly ``text``.
+
+    Quotes and backslashes are escaped, and control characters and the BOM are
+    written as ``\\uXXXX`` so the statement stays printable.
+    """
+    out = []
+    for ch in text:
+        if ch in ("\\", "'"):
+            out.append("\\" + ch)
+        elif ord(ch) < 0x20 or ch == BOM:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def sql_name(column: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + column.replace("`", "``") + "`"
 
 
-def drop_leading_bom(c: Column) -> Column:
+def drop_leading_bom_sql(x: str) -> str:
     """Remove one leading U+FEFF, if present."""
-    return F.when(c.startswith(BOM), c.substr(F.lit(2), F.length(c))).otherwise(c)
+    return f"CASE WHEN startswith({x}, {sql_string(BOM)}) THEN substr({x}, 2) ELSE {x} END"
 
 
-def clean_field(c: Column) -> Column:
+def clean_field_sql(x: str) -> str:
     """Normalise one raw field.
 
     NULL becomes empty; trim U+0000-U+0020 at both ends; drop one leading BOM; then,
     when at least two characters remain and both ends are a double quote, remove
     that pair and trim again. Inner and doubled quotes stay. Never NULL.
+
+    Only a field that starts with a BOM or a quote can change after the trim, so the
+    regular expressions run on those alone.
     """
-    trimmed = _trim(F.coalesce(c, F.lit("")))
-    # Only a field that starts with a BOM or a quote can change further; the regular
-    # expressions run on those alone, and each step reads the previous one once so the
-    # generated code stays small.
-    no_bom = F.regexp_replace(trimmed, "\\A" + BOM, "")
-    unquoted = F.regexp_replace(no_bom, UNQUOTE_PATTERN, "$1")
-    return F.when(trimmed.startswith('"') | trimmed.startswith(BOM), unquoted).otherwise(trimmed)
+    trimmed = f"btrim(coalesce({x}, ''), {sql_string(TRIM_CHARS)})"
+    no_bom = f"regexp_replace({trimmed}, {sql_string(r"\A" + BOM)}, '')"
+    unquoted = f"regexp_replace({no_bom}, {sql_string(UNQUOTE_PATTERN)}, '$1')"
+    starts_odd = f"(startswith({trimmed}, '\"') OR startswith({trimmed}, {sql_string(BOM)}))"
+    return f"CASE WHEN {starts_odd} THEN {unquoted} ELSE {trimmed} END"
 
 
-def fold_case(c: Column) -> Column:
+def clean_field(x: str) -> Column:
+    """:func:`clean_field_sql` of the SQL expression ``x`` as a Column."""
+    return F.expr(clean_field_sql(x))
+
+
+def is_header_sql(fields: Mapping[str, str]) -> str:
+    """True for a header row, recognised by the content of six cleaned fields given
+    as SQL text. The length of a field is compared before it is lower-cased, so a
+    long description is rarely lower-cased. NULL fields make it false."""
+    tests = []
+    for name, words in HEADER_WORDS.items():
+        x = fields[name]
+        options = " OR ".join(f"(length({x}) = {len(w)} AND lower({x}) = {sql_string(w)})" for w in words)
+        tests.append(f"({options})")
+    return f"coalesce({' AND '.join(tests)}, false)"
+
+
+def is_blank_sql(x: str) -> str:
+    """True when the text holds only characters U+0000-U+0020, or nothing."""
+    return f"(length(btrim({x}, {sql_string(TRIM_CHARS)})) = 0)"
+
+
+def fold_case_sql(x: str) -> str:
     """Case-fold text for comparisons that ignore case.
 
     Dotted capital I and dotless small i both count as ``i`` before lower-casing, so
     that ``BRAZİL`` and ``brazıl`` compare equal to ``Brazil``.
     """
-    return F.lower(F.translate(c, "İı", "ii"))
-
-
-def equals_ignore_case(c: Column, value: str | Column) -> Column:
-    """True when the whole value equals ``value`` ignoring case; NULL never matches."""
-    other = value if isinstance(value, Column) else F.lit(value)
-    return F.coalesce(fold_case(c) == fold_case(other), F.lit(False))
+    return f"lower(translate({x}, 'İı', 'ii'))"
 
 
-def _word_is(c: Column, words: tuple[str, ...]) -> Column:
-    tests = [(F.length(c) == len(w)) & (F.lower(c) == w) for w in words]
-    out = tests[0]
-    for t in tests[1:]:
-        out = out | t
-    return out
-
+def fold_case(c: Column) -> Column:
+    """:func:`fold_case_sql` for a Column."""
+    return F.lower(F.translate(c, "İı", "ii"))
 
-def is_header(fields: dict[str, Column]) -> Column:
-    """True for a header row, recognised by the content of six cleaned fields.
 
-    Short fields are tested first so that long descriptions are rarely lower-cased.
-    """
-    test = None
-    for name, words in HEADER_WORDS.items():
-        part = _word_is(fields[name], words)
-        test = part if test is None else (test & part)
-    return F.coalesce(test, F.lit(False))
+def equals_ignore_case_sql(x: str, value: str) -> str:
+    """True when the whole value of ``x`` equals ``value`` ignoring case; NULL never
+    matches and nothing is trimmed."""
+    return f"coalesce({fold_case_sql(x)} = {fold_case_sql(sql_string(value))}, false)"
 
 
-def is_blank(c: Column) -> Column:
-    """True when the text holds only characters U+0000-U+0020, or nothing."""
-    return F.length(_trim(c)) == 0
+def equals_ignore_case(column: str, value: str) -> Column:
+    return F.expr(equals_ignore_case_sql(sql_name(column), value))
 
 
-def leaked_header_word(c: Column, word: str) -> Column:
+def leaked_header_word_sql(x: str, word: str) -> str:
     """True when a non-empty value is ``word`` (ASCII case ignored) or starts with it
     followed by white space, as a header that slipped into a report key would."""
     pattern = r"(?i)\A" + word + LEAK_FOLLOWER
-    return F.coalesce((F.length(c) > 0) & c.rlike(pattern), F.lit(False))
+    return f"coalesce(length({x}) > 0 AND {x} RLIKE {sql_string(pattern)}, false)"
 
 
-def null_as_empty(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
+def leaked_header_word(column: str, word: str) -> Column:
+    return F.expr(leaked_header_word_sql(sql_name(column), word))

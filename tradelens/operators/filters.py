@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tradelens.functions.numbers import parse_double, parse_int32
-from tradelens.functions.text import clean_field, equals_ignore_case
+from tradelens.functions.numbers import parse_double_sql, parse_int32_sql
+from tradelens.functions.text import clean_field_sql, equals_ignore_case, sql_name
 
 
 def where_equals_ignore_case(df: DataFrame, **values: str) -> DataFrame:
@@ -24,7 +24,7 @@ def where_equals_ignore_case(df: DataFrame, **values: str) -> DataFrame:
     """
     cond = F.lit(True)
     for column, value in values.items():
-        cond = cond & equals_ignore_case(F.col(column), value)
+        cond = cond & equals_ignore_case(column, value)
     return df.where(cond)
 
 
@@ -41,7 +41,8 @@ def where_year(df: DataFrame, year: int, column: str = "year") -> DataFrame:
     """
     if _is_numeric(df, column):
         return df.where(F.col(column) == F.lit(year))
-    return df.where(parse_int32(clean_field(F.col(column))) == F.lit(year))
+    year_of_text = F.expr(parse_int32_sql(clean_field_sql(sql_name(column))))
+    return df.where(year_of_text == F.lit(year))
 
 
 def require_non_empty(df: DataFrame, column: str = "category") -> DataFrame:
@@ -57,7 +58,7 @@ def require_int(df: DataFrame, column: str = "year") -> DataFrame:
     if _is_numeric(df, column):
         converted = F.col(column).cast("int")
     else:
-        converted = parse_int32(clean_field(F.col(column)))
+        converted = F.expr(parse_int32_sql(clean_field_sql(sql_name(column))))
     out = df.withColumn(column, converted)
     return out.where(F.col(column).isNotNull())
 
@@ -71,6 +72,6 @@ def require_double(df: DataFrame, column: str = "price") -> DataFrame:
     if _is_numeric(df, column):
         converted = F.col(column).cast("double")
     else:
-        converted = parse_double(clean_field(F.col(column)))
+        converted = F.expr(parse_double_sql(clean_field_sql(sql_name(column))))
     out = df.withColumn(column, converted)
     return out.where(F.col(column).isNotNull())

@@ -37,7 +37,7 @@ def header_leak_audit(rows: DataFrame) -> DataFrame:
     followed by white space. Always two rows, ``(column, leaked_rows)``; one pass.
     """
     counts = rows.agg(
-        *[F.count_if(leaked_header_word(F.col(c), c)).alias(c) for c in LEAK_COLUMNS]
+        *[F.count_if(leaked_header_word(c, c)).alias(c) for c in LEAK_COLUMNS]
     )
     return counts.select(
         F.explode(
@@ -61,7 +61,7 @@ def _leaks_from_states(states: DataFrame) -> DataFrame:
     """The header leak audit read off the category and flow report groups."""
     per_column = []
     for column, report in (("category", "transactions_by_category"), ("flow", "transactions_by_flow")):
-        hit = (F.col("report") == report) & leaked_header_word(F.col("_k_text"), column)
+        hit = (F.col("report") == report) & leaked_header_word("_k_text", column)
         per_column.append(F.sum(F.when(hit, F.col("transactions")).otherwise(0)).alias(column))
     counts = states.agg(*per_column)
     return counts.select(

@@ -9,11 +9,12 @@ from tradelens.operators import filters
 from tradelens.plans import reports
 from tradelens.plans.tables import read_table
 from tradelens.sources import records
+from tradelens.sources.lines import spread_small_input
 from tradelens.sources.records import DUCK_HEADER, duck_clean, duck_double, duck_int, duck_typed_columns
 
 
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trade_fields").select(*FIELDS)
+    return spread_small_input(read_table(spark, data_dir, "trade_fields").select(*FIELDS))
 
 
 def clean_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,9 @@ def row_validity_summary(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isin("blank", "field_count")).alias("rejected_field_count"),
         F.count_if(F.col("status") == "header").alias("rejected_header"),
         F.count_if(accepted).alias("accepted"),
-        F.count_if(accepted & parse_int32(F.col("year")).isNotNull()).alias("valid_year"),
-        F.count_if(accepted & parse_double(F.col("price")).isNotNull()).alias("valid_price"),
-        F.count_if(accepted & parse_double(F.col("amount")).isNotNull()).alias("valid_amount"),
+        F.count_if(accepted & parse_int32("year").isNotNull()).alias("valid_year"),
+        F.count_if(accepted & parse_double("price").isNotNull()).alias("valid_price"),
+        F.count_if(accepted & parse_double("amount").isNotNull()).alias("valid_amount"),
         F.count_if(accepted & (F.col("country") != "")).alias("non_empty_country"),
         F.count_if(accepted & (F.col("flow") != "")).alias("non_empty_flow"),
         F.count_if(accepted & (F.col("category") != "")).alias("non_empty_category"),

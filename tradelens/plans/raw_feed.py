@@ -15,6 +15,7 @@ from tradelens.operators import aggregates
 from tradelens.plans import reports
 from tradelens.plans.tables import feed_transactions, raw_lines, read_table
 from tradelens.functions.text import FIELDS
+from tradelens.sources.lines import spread_small_input
 from tradelens.sources.records import LOAD_TRANSACTIONS_SQL, duck_fold, load_transactions, split_records
 
 
@@ -99,7 +100,8 @@ def price_range_by_year_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 def lines_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed with its lineage columns ``file_name``, ``line_no``, ``extracted_at``."""
-    return read_table(spark, data_dir, "trade_lines").withColumn("value", F.make_valid_utf8("value"))
+    lines = read_table(spark, data_dir, "trade_lines").withColumn("value", F.make_valid_utf8("value"))
+    return spread_small_input(lines)
 
 
 def feed_transactions_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from tradelens.functions.formatting import format_cell
-from tradelens.functions.text import equals_ignore_case
+from tradelens.functions.text import equals_ignore_case_sql, sql_string
 
 # Parameter defaults of the per-country reports.
 DEFAULT_COUNTRY = "Brazil"
@@ -44,17 +44,18 @@ class ReportParams:
 class Report:
     """Declaration of one report.
 
-    ``where`` selects the rows, ``keys`` gives the output key columns as
-    (name, expression, type) and ``kind`` is ``count`` (``transactions``), ``mean``
-    (``avg_<measure>``) or ``range`` (``min_<measure>``, ``max_<measure>``).
+    ``where`` gives the filter and ``keys`` the output key columns as (name, SQL
+    expression, type), both as Spark SQL text for given parameters; ``kind`` is
+    ``count`` (``transactions``), ``mean`` (``avg_<measure>``) or ``range``
+    (``min_<measure>``, ``max_<measure>``).
     """
 
     name: str
     file_name: str
     kind: str
     key_columns: tuple[str, ...]
-    where: Callable[[ReportParams], Column]
-    keys: Callable[[ReportParams], list[tuple[str, Column, type]]]
+    where: Callable[[ReportParams], str]
+    keys: Callable[[ReportParams], list[tuple[str, str, type]]]
     measure: str | None = None
 
     def key_names(self) -> list[str]:
@@ -71,24 +72,24 @@ class Report:
         return self.key_names() + self.value_names()
 
 
-def _col(name: str) -> Column:
-    return F.col(name)
+def _country_matches(p: ReportParams) -> str:
+    return equals_ignore_case_sql("country", p.country)
 
 
-def _country_matches(p: ReportParams) -> Column:
-    return equals_ignore_case(_col("country"), p.country)
+def _flow_matches(p: ReportParams) -> str:
+    return equals_ignore_case_sql("flow", p.flow)
 
 
-def _flow_matches(p: ReportParams) -> Column:
-    return equals_ignore_case(_col("flow"), p.flow)
+def _valid(name: str) -> str:
+    return f"{name} IS NOT NULL"
 
 
-def _valid(name: str) -> Column:
-    return _col(name).isNotNull()
+def _non_empty(name: str) -> str:
+    return f"({name} IS NOT NULL AND {name} <> '')"
 
 
-def _non_empty(name: str) -> Column:
-    return _col(name).isNotNull() & (_col(name) != "")
+def _all(*tests: str) -> str:
+    return " AND ".join(f"({t})" for t in tests)
 
 
 REPORTS: tuple[Report, ...] = (
@@ -98,7 +99,7 @@ REPORTS: tuple[Report, ...] = (
         file_name="q1_brazil_transactions.txt",
         kind="count",
         where=_country_matches,
-        keys=lambda p: [("country", F.lit(p.country), StringType)],
+        keys=lambda p: [("country", sql_string(p.country), StringType)],
     ),
     Report(
         name="transactions_by_year",
@@ -106,7 +107,7 @@ REPORTS: tuple[Report, ...] = (
         file_name="q2_transactions_by_year.txt",
         kind="count",
         where=lambda p: _valid("year"),
-        keys=lambda p: [("year", _col("year"), IntegerType)],
+        keys=lambda p: [("year", "year", IntegerType)],
     ),
     Report(
         name="transactions_by_category",
@@ -114,7 +115,7 @@ REPORTS: tuple[Report, ...] = (
         file_name="q3_transactions_by_category.txt",
         kind="count",
         where=lambda p: _non_empty("category"),
-        keys=lambda p: [("category", _col("category"), StringType)],
+        keys=lambda p: [("category", "category", StringType)],
     ),
     Report(
         name="transactions_by_flow",
@@ -122,7 +123,7 @@ REPORTS: tuple[Report, ...] = (
         file_name="q4_transactions_by_flow.txt",
         kind="count",
         where=lambda p: _non_empty("flow"),
-        keys=lambda p: [("flow", _col("flow"), StringType)],
+        keys=lambda p: [("flow", "flow", StringType)],
     ),
     Report(
         name="avg_price_by_year",
@@ -130,8 +131,8 @@ REPORTS: tuple[Report, ...] = (
         file_name="q5_avg_brazil_by_year.txt",
         kind="mean",
         measure="price",
-        where=lambda p: _country_matches(p) & _valid("year") & _valid("price"),
-        keys=lambda p: [("year", _col("year"), IntegerType)],
+        where=lambda p: _all(_country_matches(p), _valid("year"), _valid("price")),
+        keys=lambda p: [("year", "year", IntegerType)],
     ),
     Report(
         name="price_range",
@@ -139,8 +140,8 @@ REPORTS: tuple[Report, ...] = (
         file_name="q6_min_max_brazil_2016.txt",
         kind="range",
         measure="price",
-        where=lambda p: _country_matches(p) & (_col("year") == F.lit(p.year)) & _valid("price"),
-        keys=lambda p: [("label", F.lit(p.label), StringType)],
+        where=lambda p: _all(_country_matches(p), f"year = {int(p.year)}", _valid("price")),
+        keys=lambda p: [("label", sql_string(p.label), StringType)],
     ),
     Report(
         name="avg_flow_price_by_year",
@@ -148,8 +149,8 @@ REPORTS: tuple[Report, ...] = (
         file_name="q7_avg_export_brazil_by_year.txt",
         kind="mean",
         measure="price",
-        where=lambda p: _country_matches(p) & _flow_matches(p) & _valid("year") & _valid("price"),
-        keys=lambda p: [("year", _col("year"), IntegerType)],
+        where=lambda p: _all(_country_matches(p), _flow_matches(p), _valid("year"), _valid("price")),
+        keys=lambda p: [("year", "year", IntegerType)],
     ),
     Report(
         name="amount_range_by_year_country",
@@ -157,10 +158,10 @@ REPORTS: tuple[Report, ...] = (
         file_name="q8_min_max_amount_by_year_country.txt",
         kind="range",
         measure="amount",
-        where=lambda p: _non_empty("country") & _valid("year") & _valid("amount"),
+        where=lambda p: _all(_non_empty("country"), _valid("year"), _valid("amount")),
         keys=lambda p: [
-            ("year", _col("year"), IntegerType),
-            ("country", _col("country"), StringType),
+            ("year", "year", IntegerType),
+            ("country", "country", StringType),
         ],
     ),
 )
@@ -181,8 +182,8 @@ def run_report(rows: DataFrame, report: Report | str, params: ReportParams | Non
     """One report over typed rows: filter, group, aggregate (partial, shuffle, final)."""
     report = REPORTS_BY_NAME[report] if isinstance(report, str) else report
     params = params or ReportParams()
-    keys = [expr.alias(name) for name, expr, _ in report.keys(params)]
-    return rows.where(report.where(params)).groupBy(*keys).agg(*_aggregates(report))
+    keys = [F.expr(expr).alias(name) for name, expr, _ in report.keys(params)]
+    return rows.where(F.expr(report.where(params))).groupBy(*keys).agg(*_aggregates(report))
 
 
 def country_transaction_count(rows: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -234,8 +235,8 @@ _INT_SLOT = "_k_int"
 _TEXT_SLOT = "_k_text"
 
 
-def _slots(report: Report, params: ReportParams) -> dict[str, tuple[str, Column]]:
-    out: dict[str, tuple[str, Column]] = {}
+def _slots(report: Report, params: ReportParams) -> dict[str, tuple[str, str]]:
+    out: dict[str, tuple[str, str]] = {}
     for name, expr, typ in report.keys(params):
         slot = _INT_SLOT if typ is IntegerType else _TEXT_SLOT
         if slot in out:
@@ -259,15 +260,15 @@ def report_states(
     tagged = []
     for report in reports:
         slots = _slots(report, params)
-        measure = F.col(report.measure).cast("double") if report.measure else F.lit(None).cast("double")
-        tag = F.struct(
-            F.lit(report.name).alias("report"),
-            (slots[_INT_SLOT][1] if _INT_SLOT in slots else F.lit(None)).cast("int").alias(_INT_SLOT),
-            (slots[_TEXT_SLOT][1] if _TEXT_SLOT in slots else F.lit(None)).cast("string").alias(_TEXT_SLOT),
-            measure.alias("_m"),
+        int_key = slots[_INT_SLOT][1] if _INT_SLOT in slots else "NULL"
+        text_key = slots[_TEXT_SLOT][1] if _TEXT_SLOT in slots else "NULL"
+        measure = report.measure or "NULL"
+        tag = (
+            f"named_struct('report', {sql_string(report.name)}, '{_INT_SLOT}', CAST({int_key} AS INT), "
+            f"'{_TEXT_SLOT}', CAST({text_key} AS STRING), '_m', CAST({measure} AS DOUBLE))"
         )
-        tagged.append(F.when(report.where(params), tag))
-    exploded = rows.select(F.explode(F.array(*tagged)).alias("_t")).where(F.col("_t").isNotNull())
+        tagged.append(f"CASE WHEN {report.where(params)} THEN {tag} END")
+    exploded = rows.select(F.expr(f"explode(array({', '.join(tagged)}))").alias("_t")).where(F.col("_t").isNotNull())
     return exploded.groupBy("_t.report", f"_t.{_INT_SLOT}", f"_t.{_TEXT_SLOT}").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.avg("_t._m").alias("_avg"),

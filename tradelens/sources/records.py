@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -28,10 +28,12 @@ from tradelens.functions.text import (
     FIELDS,
     SEPARATOR,
     clean_field,
-    drop_leading_bom,
-    is_blank,
-    is_header,
-    null_as_empty,
+    clean_field_sql,
+    drop_leading_bom_sql,
+    is_blank_sql,
+    is_header_sql,
+    sql_name,
+    sql_string,
 )
 
 TEXT_FIELDS = ("country", "commodity_code", "commodity", "flow", "unit", "category")
@@ -65,12 +67,9 @@ def _split_once(lines: DataFrame, keep: Sequence[str], value_col: str) -> DataFr
     The split sits behind a one-element ``explode`` so that filters on the parts stay
     above it instead of being pushed below with a second copy of the split.
     """
-    parts = F.split(drop_leading_bom(F.col(value_col)), SEPARATOR, -1)
-    return lines.select(*keep, F.explode(F.array(parts)).alias("_parts"))
-
-
-def _fields_of(parts: str) -> list[Column]:
-    return [F.get(F.col(parts), i).alias(name) for i, name in enumerate(FIELDS)]
+    body = drop_leading_bom_sql(sql_name(value_col))
+    parts = F.expr(f"explode(array(split({body}, {sql_string(SEPARATOR)}, -1)))")
+    return lines.select(*keep, parts.alias("_parts"))
 
 
 def split_records(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
@@ -81,17 +80,17 @@ def split_records(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "
     nine bare separators give ten empty fields. Fields are left uncleaned.
     """
     df = _split_once(lines, keep, value_col).where(F.size("_parts") == len(FIELDS))
-    return df.select(*keep, *_fields_of("_parts"))
+    return df.select(*keep, *[F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(FIELDS)])
 
 
 def clean_fields(df: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
-    """Normalise raw text fields with :func:`clean_field`; never NULL afterwards."""
-    return df.withColumns({c: clean_field(F.col(c)) for c in columns})
+    """Normalise raw text fields with :func:`clean_field_sql`; never NULL afterwards."""
+    return df.withColumns({c: clean_field(sql_name(c)) for c in columns})
 
 
 def drop_header_rows(df: DataFrame) -> DataFrame:
     """Drop rows whose cleaned fields spell a header, at any position."""
-    return df.where(~is_header({c: F.col(c) for c in FIELDS}))
+    return df.where(F.expr("NOT " + is_header_sql({c: sql_name(c) for c in FIELDS})))
 
 
 def type_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -99,11 +98,12 @@ def type_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for name in FIELDS:
-        c = F.col(name)
         if name == "year":
-            c = as_int32(c, types[name])
+            c = as_int32(name, types[name])
         elif name in DOUBLE_FIELDS:
-            c = as_double(c, types[name])
+            c = as_double(name, types[name])
+        else:
+            c = F.col(name)
         cols.append(c.alias(name))
     return df.select(*keep, *cols)
 
@@ -125,7 +125,7 @@ def load_transactions_from_fields(fields: DataFrame) -> DataFrame:
 
 def normalize_rows(rows: DataFrame) -> DataFrame:
     """A typed transaction table with NULL text read as empty, as the reports expect."""
-    return rows.withColumns({c: null_as_empty(F.col(c)) for c in TEXT_FIELDS})
+    return rows.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in TEXT_FIELDS})
 
 
 def line_status(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
@@ -135,28 +135,24 @@ def line_status(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "va
     characters U+0000-U+0020, or nothing), ``field_count`` (not exactly ten fields)
     and ``header``. The cleaned fields are kept for accepted lines.
     """
-    body = drop_leading_bom(F.col(value_col))
-    staged = lines.select(
-        *keep,
-        F.explode(
-            F.array(
-                F.struct(
-                    is_blank(body).alias("blank"),
-                    F.split(body, SEPARATOR, -1).alias("parts"),
-                )
-            )
-        ).alias("_line"),
+    body = drop_leading_bom_sql(sql_name(value_col))
+    line = (
+        f"explode(array(named_struct('blank', {is_blank_sql(body)}, "
+        f"'parts', split({body}, {sql_string(SEPARATOR)}, -1))))"
     )
-    n_fields = F.size("_line.parts")
-    ten = n_fields == len(FIELDS)
-    cleaned = {name: F.when(ten, clean_field(F.get(F.col("_line.parts"), i))) for i, name in enumerate(FIELDS)}
+    staged = lines.select(*keep, F.expr(line).alias("_line"))
+    ten = f"(size(_line.parts) = {len(FIELDS)})"
+    cleaned = {
+        name: f"CASE WHEN {ten} THEN {clean_field_sql(f'get(_line.parts, {i})')} END" for i, name in enumerate(FIELDS)
+    }
     status = (
-        F.when(F.col("_line.blank"), F.lit(REJECT_BLANK))
-        .when(~ten, F.lit(REJECT_FIELD_COUNT))
-        .when(is_header(cleaned), F.lit(REJECT_HEADER))
-        .otherwise(F.lit("accepted"))
+        f"CASE WHEN _line.blank THEN {sql_string(REJECT_BLANK)} "
+        f"WHEN NOT {ten} THEN {sql_string(REJECT_FIELD_COUNT)} "
+        f"WHEN {is_header_sql(cleaned)} THEN {sql_string(REJECT_HEADER)} ELSE 'accepted' END"
+    )
+    return staged.select(
+        *keep, F.expr(status).alias("status"), *[F.expr(c).alias(n) for n, c in cleaned.items()]
     )
-    return staged.select(*keep, status.alias("status"), *[c.alias(n) for n, c in cleaned.items()])
 
 
 # The same loading rules stated as DuckDB SQL over a ``trade_lines`` view, used to
