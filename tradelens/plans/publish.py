@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradelens.plans import reports
 from tradelens.plans.tables import feed_transactions
 from tradelens.sinks import files
 from tradelens.sources.tables import publish_by_year, read_published
@@ -19,3 +20,19 @@ def publish_transactions_by_year(spark: SparkSession, data_dir: str) -> DataFram
     """Publish the feed into a fresh folder under the session's checkpoint folder and
     read the whole table back."""
     return publish_feed(spark, data_dir, files.scratch_folder(spark, "published"))
+
+
+def published_price_range(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = reports.DEFAULT_COUNTRY,
+    year: int = reports.DEFAULT_YEAR,
+) -> DataFrame:
+    """Publish the feed, then answer the one-year price range from the published table.
+
+    Only the requested year's partition is listed and read (partition pruning), so the
+    cost of the report follows the size of one year, not of the whole table.
+    """
+    root = files.scratch_folder(spark, "published")
+    publish_by_year(feed_transactions(spark, data_dir), root)
+    return reports.price_range(read_published(spark, root, year=year), country, year)
