@@ -19,7 +19,7 @@ from tradelens.plans import reports
 from tradelens.plans.batch import header_leak_audit
 from tradelens.plans.text_jobs import text_transactions
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 EDGE_LINES = [
     BOM + "country_or_area;year;comm_code;commodity;flow;usd;kg;unit;qty;category",
@@ -163,3 +163,11 @@ def test_large_value_prints_plainly(spark, tmp_path):
     lines = ["Brazil;2016;1;x;Export;185235399101;1;kg;1;c", "Brazil;2016;1;x;Export;0.125;1;kg;1;c"]
     rows = text_transactions(spark, write_lines(tmp_path, "big.csv", lines))
     assert _formatted(reports.price_range(rows)) == ["Brazil_2016\t0.13\t185235399101.00"]
+
+
+def test_invalid_utf8_becomes_replacement_character(spark, tmp_path):
+    path = tmp_path / "bytes.csv"
+    # A made-up line whose country holds a byte that is not valid UTF-8.
+    path.write_bytes(b"Bra\xffzil;2016;1;x;Export;5;1;kg;1;c\n")
+    rows = text_transactions(spark, str(path))
+    assert [r.country for r in rows.collect()] == ["Bra�zil"]
