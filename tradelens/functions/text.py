@@ -47,13 +47,16 @@ FIELDS = (
 )
 
 # Header recognition: accepted spellings (lower case) of the six fields that identify
-# a header line. Price, weight, unit and amount are not examined.
+# a header line. Price, weight, unit and amount are not examined. The fields are
+# tested in this order and the test stops at the first miss; flow comes first because
+# no real flow has the four letters of its header word, so a data row is settled
+# after cleaning one field.
 HEADER_WORDS = {
-    "year": ("year",),
     "flow": ("flow",),
+    "category": ("category",),
+    "year": ("year",),
     "country": ("country", "country_or_area"),
     "commodity_code": ("commodity code", "comm_code"),
-    "category": ("category",),
     "commodity": ("commodity",),
 }
 

@@ -18,9 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
-from tradelens.functions.formatting import format_cell
+from tradelens.functions.formatting import format_line_sql
 from tradelens.functions.text import equals_ignore_case_sql, sql_string
 
 # Parameter defaults of the per-country reports.
@@ -301,26 +301,17 @@ def formatted_from_states(
 ) -> DataFrame:
     """All reports as ``(report, value)`` rows, value being the tab-separated line."""
     params = params or ReportParams()
-    value = None
+    branches = []
     for report in reports:
-        typed = report_from_states(states, report, params)
-        types = {f.name: f.dataType for f in typed.schema.fields}
-        cols = []
-        for name, _, typ in report.keys(params):
-            slot = _INT_SLOT if typ is IntegerType else _TEXT_SLOT
-            cols.append(format_cell(F.col(slot), types[name]))
-        m = report.measure
+        cells = [(_INT_SLOT if typ is IntegerType else _TEXT_SLOT, typ()) for _, _, typ in report.keys(params)]
         if report.kind == "count":
-            cols.append(format_cell(F.col("transactions"), types["transactions"]))
+            cells.append(("transactions", LongType()))
         elif report.kind == "mean":
-            cols.append(format_cell(F.col("_avg"), types[f"avg_{m}"]))
+            cells.append(("_avg", DoubleType()))
         else:
-            cols.append(format_cell(F.col("_min"), types[f"min_{m}"]))
-            cols.append(format_cell(F.col("_max"), types[f"max_{m}"]))
-        line = F.concat_ws("\t", *cols)
-        cond = F.col("report") == report.name
-        value = F.when(cond, line) if value is None else value.when(cond, line)
-    return states.select("report", value.alias("value"))
+            cells += [("_min", DoubleType()), ("_max", DoubleType())]
+        branches.append(f"WHEN report = {sql_string(report.name)} THEN {format_line_sql(cells)}")
+    return states.select("report", F.expr(f"CASE {' '.join(branches)} END").alias("value"))
 
 
 def run_reports_single_pass(
