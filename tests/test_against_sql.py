@@ -104,6 +104,7 @@ JOBS = {
     "row_validity_summary": (quality.row_validity_summary_job, quality.ROW_VALIDITY_SUMMARY_SQL),
     "quarantine_rejected_lines": (quality.quarantine_rejected_lines, quality.QUARANTINE_REJECTED_LINES_SQL),
     "duplicate_transactions": (quality.duplicate_transactions, quality.DUPLICATE_TRANSACTIONS_SQL),
+    "line_outcomes_by_file": (quality.line_outcomes_by_file_job, quality.LINE_OUTCOMES_BY_FILE_SQL),
 }
 
 # Report lines whose means may sit on a rounding boundary are compared to 0.01.

@@ -84,3 +84,16 @@ def test_all_reports_stream_equals_batch(spark, landing):
     got = rows_of(feed.read_all_reports(spark, out))
     assert got == rows_of(formatted_reports(load_transactions(all_lines)))
     assert (landing / "out" / "q1_brazil_transactions.txt").read_text() == "Brazil\t4\n"
+
+
+def test_leak_audit_stream_counts_leaked_header_words(spark, landing):
+    out, chk = str(landing / "out"), str(landing / "chk")
+    # One made-up header-like line whose field names are unknown, so it loads as data.
+    extra = [("f9.csv", 1, datetime(2017, 5, 12, 12), "nation;year;code;commodity;flow;p;w;u;a;category")]
+    WAVES.append(extra)
+    try:
+        _run_waves(spark, landing, lambda lines: feed.leak_audit_stream(lines, out, chk))
+    finally:
+        WAVES.pop()
+    got = {r.column: r.leaked_rows for r in feed.read_snapshot(spark, out).collect()}
+    assert got == {"category": 1, "flow": 1}

@@ -30,20 +30,32 @@ log = logging.getLogger(__name__)
 LEAK_COLUMNS = ("category", "flow")
 
 
+def leak_counts(rows: DataFrame) -> DataFrame:
+    """One row: per leak column, the rows whose value is that column's own header word."""
+    return rows.agg(*[F.count_if(leaked_header_word(c, c)).alias(c) for c in LEAK_COLUMNS])
+
+
+def audit_rows(counts: DataFrame) -> DataFrame:
+    """The one-row counts of :func:`leak_counts` as ``(column, leaked_rows)`` rows."""
+    return counts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("leaked_rows"))
+                    for c in LEAK_COLUMNS
+                ]
+            )
+        ).alias("r")
+    ).select("r.column", "r.leaked_rows")
+
+
 def header_leak_audit(rows: DataFrame) -> DataFrame:
     """Rows whose category or flow value is that column's own header word.
 
     A value counts when it is the word, ignoring ASCII case, or starts with it
     followed by white space. Always two rows, ``(column, leaked_rows)``; one pass.
     """
-    counts = rows.agg(
-        *[F.count_if(leaked_header_word(c, c)).alias(c) for c in LEAK_COLUMNS]
-    )
-    return counts.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("leaked_rows")) for c in LEAK_COLUMNS])
-        ).alias("r")
-    ).select("r.column", "r.leaked_rows")
+    return audit_rows(leak_counts(rows))
 
 
 def warn_on_leaks(audit: DataFrame) -> DataFrame:

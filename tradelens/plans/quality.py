@@ -78,6 +78,32 @@ def duplicate_records(lines: DataFrame) -> DataFrame:
     return cleaned.groupBy(*FIELDS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
+def line_outcomes_by_file(lines: DataFrame) -> DataFrame:
+    """Per delivered file: its lines, how many the loader accepts, and how many it
+    rejects for each reason (blank, field count, header).
+
+    This tells which deliveries to ask for again. One aggregation keyed by file name;
+    each task combines its lines before the shuffle, so the shuffle carries one row
+    per file and task.
+    """
+    status = F.col("status")
+    return (
+        line_status(lines, keep=("file_name",))
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(status == "accepted").alias("accepted"),
+            F.count_if(status == "blank").alias("rejected_blank"),
+            F.count_if(status == "field_count").alias("rejected_field_count"),
+            F.count_if(status == "header").alias("rejected_header"),
+        )
+    )
+
+
+def line_outcomes_by_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_outcomes_by_file(lines_with_ids(spark, data_dir))
+
+
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(lines_with_ids(spark, data_dir))
 
@@ -138,3 +164,21 @@ DUPLICATE_TRANSACTIONS_SQL = (
     f"SELECT {', '.join(FIELDS)}, count(*)::BIGINT AS copies FROM ({CLEANED_RECORDS_SQL}) "
     f"GROUP BY {', '.join(FIELDS)} HAVING count(*) > 1"
 )
+
+_BODY = "CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END"
+LINE_OUTCOMES_BY_FILE_SQL = f"""
+WITH per_file AS (
+  SELECT file_name, count(*) AS n,
+         count(*) FILTER (WHERE regexp_full_match({_BODY}, '[\\x00-\\x20]*')) AS blank
+  FROM trade_lines GROUP BY file_name
+), ten AS (
+  SELECT file_name, count(*) AS n_ten,
+         count(*) FILTER (WHERE {DUCK_HEADER}) AS header,
+         count(*) FILTER (WHERE NOT {DUCK_HEADER}) AS accepted
+  FROM ({duck_cleaned_lines(keep=("file_name",))}) GROUP BY file_name
+)
+SELECT p.file_name, p.n::BIGINT AS lines, coalesce(t.accepted, 0)::BIGINT AS accepted,
+       p.blank::BIGINT AS rejected_blank, (p.n - p.blank - coalesce(t.n_ten, 0))::BIGINT AS rejected_field_count,
+       coalesce(t.header, 0)::BIGINT AS rejected_header
+FROM per_file p LEFT JOIN ten t USING (file_name)
+"""

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.plans import reports
+from tradelens.plans.batch import audit_rows, leak_counts, warn_on_leaks
 from tradelens.plans.reports import REPORTS, ReportParams
 from tradelens.sinks import files
 from tradelens.sinks.text import write_single_file
@@ -35,11 +36,18 @@ LINE_SCHEMA = "file_name string, line_no bigint, extracted_at timestamp, value s
 _CURRENT = "_CURRENT"
 
 
-def stream_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed lines; each file is read once, in arrival order."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+# Landed files taken per micro-batch unless the caller says otherwise. A first start
+# over a large backlog is then worked off in many bounded batches (an available-now
+# run honours the limit too) instead of one batch holding every file.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
+def stream_lines(
+    spark: SparkSession, landing: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
+    """A stream of landed lines; each file is read once, in arrival order, at most
+    ``max_files_per_trigger`` files per micro-batch."""
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing).withColumn("value", F.make_valid_utf8("value"))
 
 
@@ -179,6 +187,25 @@ def all_reports_stream(
     return _run(writer.option("checkpointLocation", checkpoint), available_now)
 
 
+def leak_audit_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the header-leak audit of the category and flow keys up to date.
+
+    The two counts are one running aggregate over all accepted rows; each
+    micro-batch snapshots them as ``(column, leaked_rows)`` rows and logs a warning
+    for a count above zero, without failing the stream.
+    """
+    counts = leak_counts(load_transactions(lines))
+    snapshot = snapshot_writer(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        audit = audit_rows(batch)
+        snapshot(audit, batch_id)
+        warn_on_leaks(read_snapshot(batch.sparkSession, out))
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(write)
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
+
+
 def read_all_reports(spark: SparkSession, out: str, params: ReportParams | None = None) -> DataFrame:
     """The formatted ``(report, value)`` lines of the latest states snapshot."""
     states = read_snapshot(spark, f"{out}/states")
