@@ -91,6 +91,10 @@ JOBS = {
         raw_feed.PRICE_RANGE_BY_YEAR_COUNTRY_SQL,
     ),
     "reports_for_requests": (requests.reports_for_requests_job, requests.REPORTS_FOR_REQUESTS_SQL),
+    "reports_for_requests_from_feed": (
+        requests.reports_for_requests_from_feed_job,
+        requests.REPORTS_FOR_REQUESTS_FROM_FEED_SQL,
+    ),
     "run_all_reports": (batch.run_all_reports_job, batch.RUN_ALL_REPORTS_SQL),
     "run_all_reports_from_table": (batch.run_all_reports_from_table_job, batch.RUN_ALL_REPORTS_FROM_TABLE_SQL),
     "header_leak_audit": (batch.header_leak_audit_job, batch.HEADER_LEAK_AUDIT_SQL),

@@ -11,6 +11,7 @@ from tradelens.functions.numbers import parse_double, parse_int32
 from tradelens.functions.text import FIELDS
 from tradelens.plans.raw_feed import lines_with_ids
 from tradelens.plans.tables import raw_lines
+from tradelens.sinks import files
 from tradelens.sources.records import (
     CLEANED_RECORDS_SQL,
     DUCK_HEADER,
@@ -105,7 +106,12 @@ def line_outcomes_by_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_lines(lines_with_ids(spark, data_dir))
+    """Ingest the raw feed into a typed table and a quarantine table (in a fresh folder
+    under the session's checkpoint folder), log the count per reason, and return the
+    quarantine table."""
+    folder = files.scratch_folder(spark, "quarantine")
+    ingest_with_quarantine(lines_with_ids(spark, data_dir), f"{folder}/accepted", f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/rejected")
 
 
 def ingest_with_quarantine(lines: DataFrame, accepted_path: str, quarantine_path: str) -> dict[str, int]:

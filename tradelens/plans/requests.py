@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.text import TRIM_CHARS, fold_case
-from tradelens.plans.tables import read_table, table_transactions
-from tradelens.sources.records import duck_fold
+from tradelens.plans.tables import feed_transactions, read_table, table_transactions
+from tradelens.sources.records import LOAD_TRANSACTIONS_SQL, duck_fold
 
 
 def country_states(rows: DataFrame) -> DataFrame:
@@ -66,15 +66,27 @@ def reports_for_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports_for_requests(read_table(spark, data_dir, "report_requests"), table_transactions(spark, data_dir))
 
 
-# DuckDB statement of the request batch, over ``report_requests`` and ``trade_rows``.
-REPORTS_FOR_REQUESTS_SQL = f"""
+def reports_for_requests_from_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request batch over the raw feed: every line is parsed once for all requests."""
+    return reports_for_requests(read_table(spark, data_dir, "report_requests"), feed_transactions(spark, data_dir))
+
+
+def _duck_requests(rows: str) -> str:
+    """DuckDB statement of the request batch over ``report_requests`` and ``rows``."""
+    trimmed = "regexp_replace(r.country, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return f"""
 SELECT r.request_id, count(t.country)::BIGINT AS transactions, min(t.price) AS min_price,
        max(t.price) AS max_price, avg(t.price) AS avg_price
 FROM report_requests r
-LEFT JOIN (SELECT coalesce(country, '') AS country, year, coalesce(flow, '') AS flow, price FROM trade_rows) t
-  ON {duck_fold("regexp_replace(r.country, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')")} = {duck_fold("t.country")}
- AND regexp_replace(r.country, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''
+LEFT JOIN (SELECT coalesce(country, '') AS country, year, coalesce(flow, '') AS flow, price FROM {rows}) t
+  ON {duck_fold(trimmed)} = {duck_fold("t.country")}
+ AND {trimmed} <> ''
  AND (r.year IS NULL OR r.year = t.year)
  AND (r.flow IS NULL OR {duck_fold("r.flow")} = {duck_fold("t.flow")})
 GROUP BY r.request_id
 """
+
+
+# DuckDB statements of the request batch, over the typed table and over the raw feed.
+REPORTS_FOR_REQUESTS_SQL = _duck_requests("trade_rows")
+REPORTS_FOR_REQUESTS_FROM_FEED_SQL = _duck_requests(f"({LOAD_TRANSACTIONS_SQL})")
