@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from conftest import rows_of, write_lines
 from tradelens.__main__ import main
 from tradelens.operators.ordering import order_report, with_position
-from tradelens.plans.reports import REPORTS
-from tradelens.plans.text_jobs import run_all_from_text, write_text_report
+from tradelens.plans.batch import header_leak_audit, warn_on_leaks
+from tradelens.plans.reports import REPORTS, ReportParams
+from tradelens.plans.text_jobs import run_all_from_text, text_transactions, write_text_report
 from tradelens.sinks.text import format_report, write_report, write_single_file
 
 LINES = [
@@ -147,3 +148,20 @@ def test_nan_free_mean_is_between_extremes(spark, tmp_path):
     values = {r.report: r.value for r in out.collect() if r.report in ("price_range", "avg_price_by_year")}
     lo, hi = (float(x) for x in values["price_range"].split("\t")[1:])
     assert lo <= hi and not math.isnan(lo)
+
+
+def test_empty_report_gives_an_empty_file(spark, tmp_path):
+    src = write_lines(tmp_path, "in.csv", LINES)
+    out = tmp_path / "results"
+    lines = run_all_from_text(spark, src, str(out), ReportParams(country="Atlantis"))
+    assert (out / "q1_brazil_transactions.txt").read_text() == ""
+    assert (out / "q5_avg_brazil_by_year.txt").read_text() == ""
+    assert lines.where("report = 'country_transaction_count'").count() == 0
+
+
+def test_leak_audit_warns_without_failing(spark, tmp_path, caplog):
+    src = write_lines(tmp_path, "in.csv", LINES + ["nation;year;code;commodity;flow;p;w;u;a;category"])
+    with caplog.at_level("WARNING", logger="tradelens.plans.batch"):
+        audit = warn_on_leaks(header_leak_audit(text_transactions(spark, src)))
+    assert rows_of(audit) == [("category", 1), ("flow", 1)]
+    assert "header word 'flow'" in caplog.text

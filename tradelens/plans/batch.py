@@ -61,12 +61,14 @@ def header_leak_audit(rows: DataFrame) -> DataFrame:
 def warn_on_leaks(audit: DataFrame) -> DataFrame:
     """Log a warning for each column with leaked header words; never fails.
 
-    The audit is two rows, so reading it on the driver is cheap.
+    The audit is two rows, so it is computed once and read on the driver; the rows
+    are returned as a DataFrame so that callers do not compute the audit again.
     """
-    for row in audit.collect():
+    rows = audit.collect()
+    for row in rows:
         if row["leaked_rows"]:
             log.warning("header word '%s' found in %d rows of column %s", row["column"], row["leaked_rows"], row["column"])
-    return audit
+    return audit.sparkSession.createDataFrame(rows, audit.schema)
 
 
 def _leaks_from_states(states: DataFrame) -> DataFrame:
@@ -127,11 +129,13 @@ def run_all_reports_from_table_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def header_leak_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return header_leak_audit(feed_transactions(spark, data_dir))
+    """The header-leak audit of the raw feed, warning for leaked words."""
+    return warn_on_leaks(header_leak_audit(feed_transactions(spark, data_dir)))
 
 
 def header_leak_audit_from_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return header_leak_audit(table_transactions(spark, data_dir))
+    """The header-leak audit of the typed table, warning for leaked words."""
+    return warn_on_leaks(header_leak_audit(table_transactions(spark, data_dir)))
 
 
 def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
