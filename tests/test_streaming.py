@@ -97,3 +97,15 @@ def test_leak_audit_stream_counts_leaked_header_words(spark, landing):
         WAVES.pop()
     got = {r.column: r.leaked_rows for r in feed.read_snapshot(spark, out).collect()}
     assert got == {"category": 1, "flow": 1}
+
+
+def test_a_batch_written_twice_is_read_once(spark, landing):
+    accepted, quarantine = str(landing / "accepted"), str(landing / "quarantine")
+    lines = spark.createDataFrame([row for wave in WAVES for row in wave], LINE_SCHEMA)
+    write = feed.quarantine_writer(accepted, quarantine)
+    write(lines, 0)
+    write(lines, 0)
+    schema = "file_name string, line_no bigint, value string, reason string"
+    assert rows_of(feed.read_batches(spark, quarantine, schema)) == rows_of(rejected_lines(lines))
+    typed = feed.read_batches(spark, accepted, "file_name string, line_no bigint, country string")
+    assert typed.count() == load_transactions(lines).count()

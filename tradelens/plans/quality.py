@@ -115,10 +115,14 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_with_quarantine(lines: DataFrame, accepted_path: str, quarantine_path: str) -> dict[str, int]:
-    """Write accepted rows to a typed table and rejected lines to a quarantine table,
-    and log the count per reason. Both tables are replaced as a whole."""
-    load_transactions(lines, keep=("file_name", "line_no")).write.mode("overwrite").parquet(accepted_path)
-    rejected_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    """Write accepted rows to a new typed table and rejected lines to a new quarantine
+    table, and log the count per reason. Existing tables are refused, never replaced.
+
+    The feed is read twice, once per table: a second read costs less than keeping
+    every parsed line of a large feed in memory or on disk between the two writes.
+    """
+    load_transactions(lines, keep=("file_name", "line_no")).write.parquet(accepted_path)
+    rejected_lines(lines).write.parquet(quarantine_path)
     spark = lines.sparkSession
     counts = {
         r["reason"]: r["n"]

@@ -280,7 +280,6 @@ def report_states(
 def report_from_states(states: DataFrame, report: Report, params: ReportParams | None = None) -> DataFrame:
     """The typed result of one report, read from :func:`report_states`."""
     params = params or ReportParams()
-    slots = _slots(report, params)
     keys = []
     for name, _, typ in report.keys(params):
         slot = _INT_SLOT if typ is IntegerType else _TEXT_SLOT
@@ -292,7 +291,6 @@ def report_from_states(states: DataFrame, report: Report, params: ReportParams |
         values = [F.col("_avg").alias(f"avg_{m}")]
     else:
         values = [F.col("_min").alias(f"min_{m}"), F.col("_max").alias(f"max_{m}")]
-    del slots
     return states.where(F.col("report") == report.name).select(*keys, *values)
 
 

@@ -7,8 +7,9 @@ where it stopped and never takes a file twice.
 
 * Ingestion appends parsed rows through the file sink, whose commit log makes the
   output exactly-once.
-* Quarantine writes two tables per micro-batch with ``foreachBatch``; each batch
-  writes only its own folder, so a re-run batch replaces exactly what it wrote.
+* Quarantine writes two tables per micro-batch with ``foreachBatch``; each attempt
+  writes new folders and then a per-batch commit marker, so a batch run again after a
+  restart is read once, from its last committed attempt.
 * Reports are ordinary streaming aggregations, kept in Spark's state store. No
   watermark is set: a late file counts toward its own groups however late it lands,
   and state stays bounded because it holds one row per report group (years,
@@ -18,6 +19,7 @@ where it stopped and never takes a file twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,7 @@ from tradelens.sources.records import duck_load_transactions, line_status, load_
 LINE_SCHEMA = "file_name string, line_no bigint, extracted_at timestamp, value string"
 
 _CURRENT = "_CURRENT"
+_COMMITS = "_commits"
 
 
 # Landed files taken per micro-batch unless the caller says otherwise. A first start
@@ -69,9 +72,16 @@ def _finish(query: StreamingQuery) -> None:
 
 
 def snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that publishes each batch's complete result as a new
+    snapshot folder and then moves the ``_CURRENT`` pointer to it.
+
+    Every attempt writes a folder of its own, so a batch run again after a restart
+    never has to remove or overwrite an earlier attempt; readers follow the pointer.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"epoch={batch_id}"
-        batch.write.mode("overwrite").parquet(f"{out}/{name}")
+        name = f"snapshot-{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(f"{out}/{name}")
         files.write_text_file(batch.sparkSession, f"{out}/{_CURRENT}", name)
 
     return write
@@ -95,35 +105,54 @@ def ingest_lines(lines: DataFrame, table: str, checkpoint: str, available_now: b
     return _run(writer.outputMode("append"), available_now)
 
 
-def quarantine_lines(
-    lines: DataFrame, accepted: str, quarantine: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Route accepted rows to ``accepted`` and rejected lines, with their reason, to
-    ``quarantine``. Each micro-batch is parsed once and written into its own
-    ``batch=<id>`` folder of both tables, so a re-run batch overwrites only itself."""
+def quarantine_writer(accepted: str, quarantine: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer routing accepted rows to ``accepted`` and rejected lines,
+    with their reason, to ``quarantine``.
+
+    Each call parses the batch once and writes a new attempt folder in both tables;
+    only then is the batch's commit marker written, naming that attempt. A batch
+    written again after a restart gets a fresh attempt and its marker moves, so
+    readers (:func:`read_batches`) see every line exactly once and nothing is ever
+    deleted or overwritten.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"attempt-{batch_id}-{uuid.uuid4().hex}"
         status = line_status(batch, keep=("file_name", "line_no", "value")).persist()
         try:
             ok = status.where(F.col("status") == "accepted")
             typed = load_transactions(ok.select("file_name", "line_no", "value"), keep=("file_name", "line_no"))
-            typed.write.mode("overwrite").parquet(f"{accepted}/batch={batch_id}")
+            typed.write.parquet(f"{accepted}/{attempt}")
             bad = status.where(F.col("status") != "accepted").select(
                 "file_name", "line_no", "value", F.col("status").alias("reason")
             )
-            bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+            bad.write.parquet(f"{quarantine}/{attempt}")
         finally:
             status.unpersist()
+        spark = batch.sparkSession
+        for table in (accepted, quarantine):
+            files.make_dirs(spark, f"{table}/{_COMMITS}")
+            files.write_text_file(spark, f"{table}/{_COMMITS}/{batch_id}", attempt)
 
-    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return write
+
+
+def quarantine_lines(
+    lines: DataFrame, accepted: str, quarantine: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Route accepted rows and rejected lines of a stream with :func:`quarantine_writer`."""
+    writer = lines.writeStream.foreachBatch(quarantine_writer(accepted, quarantine))
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batch folders of a table written by :func:`quarantine_lines`."""
-    if not files.path_exists(spark, table):
+    """The committed attempt of every batch of a table written by :func:`quarantine_lines`."""
+    names = [n for n in files.list_names(spark, f"{table}/{_COMMITS}") if not n.endswith(".tmp")]
+    attempts = [files.read_text_file(spark, f"{table}/{_COMMITS}/{n}") for n in names]
+    if not attempts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).select(*[c.split()[0] for c in schema.split(", ")])
+    paths = [f"{table}/{a.strip()}" for a in attempts]
+    return spark.read.schema(schema).parquet(*paths).select(*[c.split()[0] for c in schema.split(", ")])
 
 
 def report_stream(
