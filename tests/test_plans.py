@@ -39,7 +39,9 @@ def test_reports_aggregate_partially_before_the_shuffle(spark, small_dir, report
 def test_typed_filters_and_columns_reach_the_scan(spark, small_dir):
     df = typed_table.price_range(spark, small_dir)
     physical = plan_text(df)
-    assert "PushedFilters: [IsNotNull(year), EqualTo(year,2016), IsNotNull(price)]" in physical
+    # The year test reaches the scan; the price check runs on the groups after the
+    # aggregation, so it is not among the scan's filters.
+    assert "PushedFilters: [IsNotNull(year), EqualTo(year,2016)]" in physical
     assert "ReadSchema: struct<country:string,year:int,price:double>" in physical
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,17 +98,22 @@ def run_all_reports(
 ) -> DataFrame:
     """Produce the eight reports from one read of ``rows``.
 
-    Without ``out`` the formatted lines are returned lazily. With ``out`` every
-    report is written as one sorted text file in that folder (replacing that file
-    only), in report order, stopping at the first failure; then the header leak audit
-    runs and warns. The returned ``(report, value)`` table is read from the small
-    persisted states, so the input is scanned once however many files are written.
+    Without ``out`` the formatted lines are returned lazily. With ``out`` the report
+    states (one row per report group, however large the input) are first written as
+    a table under the session's checkpoint folder; every report is then written from
+    that table as one sorted text file in ``out`` (replacing that file only), in
+    report order, stopping at the first failure; then the header leak audit runs and
+    warns. The input is scanned once however many files are written, the lineage is
+    cut at the small table, and nothing stays cached in the session.
     """
     params = params or ReportParams()
     states = reports.report_states(rows, REPORTS, params)
     if out is None:
         return reports.formatted_from_states(states, REPORTS, params)
-    states = states.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = rows.sparkSession
+    stored = files.scratch_folder(spark, "report-states")
+    states.write.parquet(stored)
+    states = spark.read.parquet(stored)
     for report in REPORTS:
         typed = reports.report_from_states(states, report, params)
         write_single_file(typed, report.key_names(), out, report.file_name)

@@ -44,10 +44,11 @@ class ReportParams:
 class Report:
     """Declaration of one report.
 
-    ``where`` gives the filter and ``keys`` the output key columns as (name, SQL
-    expression, type), both as Spark SQL text for given parameters; ``kind`` is
-    ``count`` (``transactions``), ``mean`` (``avg_<measure>``) or ``range``
-    (``min_<measure>``, ``max_<measure>``).
+    ``where`` gives the tests on text fields and ``keys`` the output key columns as
+    (name, SQL expression, type), both as Spark SQL text for given parameters;
+    ``required`` names the typed columns (an integer key or the measure) that must
+    not be NULL. ``kind`` is ``count`` (``transactions``), ``mean``
+    (``avg_<measure>``) or ``range`` (``min_<measure>``, ``max_<measure>``).
     """
 
     name: str
@@ -57,6 +58,16 @@ class Report:
     where: Callable[[ReportParams], str]
     keys: Callable[[ReportParams], list[tuple[str, str, type]]]
     measure: str | None = None
+    required: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        for column in self.required:
+            if column not in self.key_columns and column != self.measure:
+                raise ValueError(f"report {self.name}: required column {column} is neither a key nor the measure")
+
+    def row_filter(self, params: ReportParams) -> str:
+        """Everything a row must satisfy, as one SQL condition."""
+        return _all(self.where(params), *[_valid(c) for c in self.required])
 
     def key_names(self) -> list[str]:
         return list(self.key_columns)
@@ -106,8 +117,9 @@ REPORTS: tuple[Report, ...] = (
         key_columns=("year",),
         file_name="q2_transactions_by_year.txt",
         kind="count",
-        where=lambda p: _valid("year"),
+        where=lambda p: "true",
         keys=lambda p: [("year", "year", IntegerType)],
+        required=("year",),
     ),
     Report(
         name="transactions_by_category",
@@ -131,8 +143,9 @@ REPORTS: tuple[Report, ...] = (
         file_name="q5_avg_brazil_by_year.txt",
         kind="mean",
         measure="price",
-        where=lambda p: _all(_country_matches(p), _valid("year"), _valid("price")),
+        where=_country_matches,
         keys=lambda p: [("year", "year", IntegerType)],
+        required=("year", "price"),
     ),
     Report(
         name="price_range",
@@ -140,8 +153,9 @@ REPORTS: tuple[Report, ...] = (
         file_name="q6_min_max_brazil_2016.txt",
         kind="range",
         measure="price",
-        where=lambda p: _all(_country_matches(p), f"year = {int(p.year)}", _valid("price")),
+        where=lambda p: _all(_country_matches(p), f"year = {int(p.year)}"),
         keys=lambda p: [("label", sql_string(p.label), StringType)],
+        required=("price",),
     ),
     Report(
         name="avg_flow_price_by_year",
@@ -149,8 +163,9 @@ REPORTS: tuple[Report, ...] = (
         file_name="q7_avg_export_brazil_by_year.txt",
         kind="mean",
         measure="price",
-        where=lambda p: _all(_country_matches(p), _flow_matches(p), _valid("year"), _valid("price")),
+        where=lambda p: _all(_country_matches(p), _flow_matches(p)),
         keys=lambda p: [("year", "year", IntegerType)],
+        required=("year", "price"),
     ),
     Report(
         name="amount_range_by_year_country",
@@ -158,11 +173,12 @@ REPORTS: tuple[Report, ...] = (
         file_name="q8_min_max_amount_by_year_country.txt",
         kind="range",
         measure="amount",
-        where=lambda p: _all(_non_empty("country"), _valid("year"), _valid("amount")),
+        where=lambda p: _non_empty("country"),
         keys=lambda p: [
             ("year", "year", IntegerType),
             ("country", "country", StringType),
         ],
+        required=("year", "amount"),
     ),
 )
 
@@ -179,11 +195,27 @@ def _aggregates(report: Report) -> list[Column]:
 
 
 def run_report(rows: DataFrame, report: Report | str, params: ReportParams | None = None) -> DataFrame:
-    """One report over typed rows: filter, group, aggregate (partial, shuffle, final)."""
+    """One report over typed rows: filter, group, aggregate (partial, shuffle, final).
+
+    Only the text tests run before the aggregation. The checks that a number is
+    valid run after it, on the groups: the group of rows without a valid integer key
+    is dropped, and a group whose measure is never valid has no row. The result is
+    the same as filtering the rows first, but each number is parsed once per row; a
+    filter before the aggregation would be pushed below the parsing by the optimizer
+    and parse every number a second time.
+    """
     report = REPORTS_BY_NAME[report] if isinstance(report, str) else report
     params = params or ReportParams()
     keys = [F.expr(expr).alias(name) for name, expr, _ in report.keys(params)]
-    return rows.where(F.expr(report.where(params))).groupBy(*keys).agg(*_aggregates(report))
+    aggregates = _aggregates(report)
+    after = [F.col(c).isNotNull() for c in report.required if c in report.key_columns]
+    if report.measure in report.required:
+        aggregates.append(F.count(report.measure).alias("_valid"))
+        after.append(F.col("_valid") > 0)
+    grouped = rows.where(F.expr(report.where(params))).groupBy(*keys).agg(*aggregates)
+    for test in after:
+        grouped = grouped.where(test)
+    return grouped.select(*report.columns())
 
 
 def country_transaction_count(rows: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -267,7 +299,7 @@ def report_states(
             f"named_struct('report', {sql_string(report.name)}, '{_INT_SLOT}', CAST({int_key} AS INT), "
             f"'{_TEXT_SLOT}', CAST({text_key} AS STRING), '_m', CAST({measure} AS DOUBLE))"
         )
-        tagged.append(f"CASE WHEN {report.where(params)} THEN {tag} END")
+        tagged.append(f"CASE WHEN {report.row_filter(params)} THEN {tag} END")
     exploded = rows.select(F.expr(f"explode(array({', '.join(tagged)}))").alias("_t")).where(F.col("_t").isNotNull())
     return exploded.groupBy("_t.report", f"_t.{_INT_SLOT}", f"_t.{_TEXT_SLOT}").agg(
         F.count(F.lit(1)).alias("transactions"),

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 from tradelens.functions.numbers import as_double, as_int32
 from tradelens.functions.text import (
     FIELDS,
+    HEADER_WORDS,
     SEPARATOR,
     clean_field,
     clean_field_sql,
@@ -89,8 +90,18 @@ def clean_fields(df: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
 
 
 def drop_header_rows(df: DataFrame) -> DataFrame:
-    """Drop rows whose cleaned fields spell a header, at any position."""
-    return df.where(F.expr("NOT " + is_header_sql({c: sql_name(c) for c in FIELDS})))
+    """Drop rows whose cleaned fields spell a header, at any position.
+
+    The six fields the test reads are first gathered into one struct behind a
+    one-element ``explode``. Without that barrier Catalyst would push the filter below
+    the cleaning and inline every cleaning expression into one very large filter
+    method, recomputing them; with it each field is cleaned once, in a projection,
+    and the filter compares plain values.
+    """
+    pairs = ", ".join(f"{sql_string(c)}, {sql_name(c)}" for c in HEADER_WORDS)
+    tagged = df.select("*", F.expr(f"explode(array(named_struct({pairs})))").alias("_h"))
+    header = is_header_sql({c: f"_h.{sql_name(c)}" for c in HEADER_WORDS})
+    return tagged.where(F.expr("NOT " + header)).drop("_h")
 
 
 def type_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
