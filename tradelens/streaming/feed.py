@@ -146,12 +146,20 @@ def quarantine_lines(
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The committed attempt of every batch of a table written by :func:`quarantine_lines`."""
-    names = [n for n in files.list_names(spark, f"{table}/{_COMMITS}") if not n.endswith(".tmp")]
-    attempts = [files.read_text_file(spark, f"{table}/{_COMMITS}/{n}") for n in names]
+    """The committed attempt of every batch of a table written by :func:`quarantine_lines`.
+
+    The commit markers (one small file per batch) are read with one text scan rather
+    than opened one by one, so a long-running stream with many batches stays cheap to
+    read; only the attempt names, one per batch, reach the driver.
+    """
+    commits = f"{table}/{_COMMITS}"
+    if not files.path_exists(spark, commits):
+        return spark.createDataFrame([], schema)
+    markers = spark.read.text(commits).where(~F.col("_metadata.file_name").endswith(".tmp"))
+    attempts = sorted({r.value.strip() for r in markers.select("value").collect()})
     if not attempts:
         return spark.createDataFrame([], schema)
-    paths = [f"{table}/{a.strip()}" for a in attempts]
+    paths = [f"{table}/{a}" for a in attempts]
     return spark.read.schema(schema).parquet(*paths).select(*[c.split()[0] for c in schema.split(", ")])
 
 
