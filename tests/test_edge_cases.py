@@ -18,6 +18,7 @@ from tradelens.functions.formatting import format_line
 from tradelens.plans import reports
 from tradelens.plans.batch import header_leak_audit
 from tradelens.plans.text_jobs import text_transactions
+from tradelens.sources.records import load_transactions
 
 BOM = "\ufeff"
 
@@ -171,3 +172,9 @@ def test_invalid_utf8_becomes_replacement_character(spark, tmp_path):
     path.write_bytes(b"Bra\xffzil;2016;1;x;Export;5;1;kg;1;c\n")
     rows = text_transactions(spark, str(path))
     assert [r.country for r in rows.collect()] == ["Bra�zil"]
+
+
+def test_other_separators_are_taken_literally(spark):
+    lines = spark.createDataFrame([("Brazil|2016|1|x|Export|5|1|kg|1|c",), ("a;b",)], "value string")
+    rows = load_transactions(lines, sep="|")
+    assert [(r.country, r.year, r.price) for r in rows.collect()] == [("Brazil", 2016, 5.0)]

@@ -2,7 +2,7 @@
 
 :func:`run_all_reports` produces the eight reports from one read of the input: the
 reports' aggregation states are computed in a single scan and a single shuffle
-(:func:`tradelens.plans.reports.report_states`), kept as a small persisted table, and
+(:func:`tradelens.plans.reports.report_states`), written as a small table, and
 each report file is rendered from it. The states are bounded by the number of report
 groups, never by the number of input rows.
 """

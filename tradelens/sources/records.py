@@ -62,25 +62,33 @@ REJECT_FIELD_COUNT = "field_count"
 REJECT_HEADER = "header"
 
 
-def _split_once(lines: DataFrame, keep: Sequence[str], value_col: str) -> DataFrame:
+def _split_pattern(sep: str) -> str:
+    """The regular expression ``split`` needs to cut at every literal ``sep``."""
+    return sql_string(r"\Q" + sep + r"\E")
+
+
+def _split_once(lines: DataFrame, keep: Sequence[str], value_col: str, sep: str = SEPARATOR) -> DataFrame:
     """Add ``_parts``, the BOM-stripped line split at every separator.
 
     The split sits behind a one-element ``explode`` so that filters on the parts stay
     above it instead of being pushed below with a second copy of the split.
     """
     body = drop_leading_bom_sql(sql_name(value_col))
-    parts = F.expr(f"explode(array(split({body}, {sql_string(SEPARATOR)}, -1)))")
+    parts = F.expr(f"explode(array(split({body}, {_split_pattern(sep)}, -1)))")
     return lines.select(*keep, parts.alias("_parts"))
 
 
-def split_records(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
+def split_records(
+    lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value", sep: str = SEPARATOR
+) -> DataFrame:
     """Ten raw string fields per line with exactly ten ``;``-separated fields.
 
     One leading BOM is removed first. Quotes do not protect a separator; empty and
     trailing empty fields count, so blank, truncated and over-long lines vanish while
-    nine bare separators give ten empty fields. Fields are left uncleaned.
+    nine bare separators give ten empty fields. Fields are left uncleaned. ``sep`` is
+    taken literally, never as a regular expression.
     """
-    df = _split_once(lines, keep, value_col).where(F.size("_parts") == len(FIELDS))
+    df = _split_once(lines, keep, value_col, sep).where(F.size("_parts") == len(FIELDS))
     return df.select(*keep, *[F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(FIELDS)])
 
 
@@ -119,13 +127,15 @@ def type_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*keep, *cols)
 
 
-def load_transactions(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
+def load_transactions(
+    lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value", sep: str = SEPARATOR
+) -> DataFrame:
     """Typed transaction rows from raw lines; malformed and header lines are dropped.
 
     ``keep`` names input columns (for example ``file_name`` and ``line_no``) carried
     through in front of the ten record columns.
     """
-    raw = split_records(lines, keep=keep, value_col=value_col)
+    raw = split_records(lines, keep=keep, value_col=value_col, sep=sep)
     return type_fields(drop_header_rows(clean_fields(raw)), keep=keep)
 
 
@@ -139,7 +149,9 @@ def normalize_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in TEXT_FIELDS})
 
 
-def line_status(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
+def line_status(
+    lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value", sep: str = SEPARATOR
+) -> DataFrame:
     """Each line with ``status``: ``accepted`` or the reason it is rejected.
 
     Reasons, tested in order after removing one leading BOM: ``blank`` (only
@@ -149,7 +161,7 @@ def line_status(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "va
     body = drop_leading_bom_sql(sql_name(value_col))
     line = (
         f"explode(array(named_struct('blank', {is_blank_sql(body)}, "
-        f"'parts', split({body}, {sql_string(SEPARATOR)}, -1))))"
+        f"'parts', split({body}, {_split_pattern(sep)}, -1))))"
     )
     staged = lines.select(*keep, F.expr(line).alias("_line"))
     ten = f"(size(_line.parts) = {len(FIELDS)})"
