@@ -13,7 +13,11 @@ import duckdb
 import pytest
 
 from tradelens.plans import batch, fields_table, quality, raw_feed, requests, typed_table
-from tradelens.plans.publish import publish_transactions_by_year, published_price_range
+from tradelens.plans.publish import (
+    publish_transactions_by_year,
+    published_price_range,
+    transactions_by_year_from_published,
+)
 from tradelens.sources import tables as stored_tables
 
 TABLES = ("trade_lines", "trade_fields", "trade_rows", "report_requests")
@@ -105,6 +109,7 @@ JOBS = {
     "export_single_file": (batch.export_single_file_job, batch.EXPORT_SINGLE_FILE_SQL),
     "publish_transactions_by_year": (publish_transactions_by_year, stored_tables.PUBLISHED_ROWS_SQL),
     "published_price_range": (published_price_range, raw_feed.PRICE_RANGE_SQL),
+    "transactions_by_year_from_published": (transactions_by_year_from_published, raw_feed.TRANSACTIONS_BY_YEAR_SQL),
     "row_validity_summary": (quality.row_validity_summary_job, quality.ROW_VALIDITY_SUMMARY_SQL),
     "quarantine_rejected_lines": (quality.quarantine_rejected_lines, quality.QUARANTINE_REJECTED_LINES_SQL),
     "duplicate_transactions": (quality.duplicate_transactions, quality.DUPLICATE_TRANSACTIONS_SQL),

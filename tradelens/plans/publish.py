@@ -36,3 +36,14 @@ def published_price_range(
     root = files.scratch_folder(spark, "published")
     publish_by_year(feed_transactions(spark, data_dir), root)
     return reports.price_range(read_published(spark, root, year=year), country, year)
+
+
+def transactions_by_year_from_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed, then count rows per valid year from the published table.
+
+    The year is the partition column, so the count reads no data column at all:
+    Spark only needs the row counts of each year's files.
+    """
+    root = files.scratch_folder(spark, "published")
+    publish_by_year(feed_transactions(spark, data_dir), root)
+    return reports.transactions_by_year(read_published(spark, root))

@@ -208,13 +208,15 @@ def run_report(rows: DataFrame, report: Report | str, params: ReportParams | Non
     params = params or ReportParams()
     keys = [F.expr(expr).alias(name) for name, expr, _ in report.keys(params)]
     aggregates = _aggregates(report)
-    after = [F.col(c).isNotNull() for c in report.required if c in report.key_columns]
-    if report.measure in report.required:
-        aggregates.append(F.count(report.measure).alias("_valid"))
-        after.append(F.col("_valid") > 0)
+    # A group keeps its row when every required column has a valid value in it: zero
+    # only for the group of NULL keys, or for a group without a valid measure. Being a
+    # test on aggregated values, it stays after the aggregation; a test on the key
+    # itself would be pushed back below it.
+    for c in report.required:
+        aggregates.append(F.count(c).alias(f"_valid_{c}"))
     grouped = rows.where(F.expr(report.where(params))).groupBy(*keys).agg(*aggregates)
-    for test in after:
-        grouped = grouped.where(test)
+    for c in report.required:
+        grouped = grouped.where(F.col(f"_valid_{c}") > 0)
     return grouped.select(*report.columns())
 
 
