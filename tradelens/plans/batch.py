@@ -10,6 +10,7 @@ groups, never by the number of input rows.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tradelens.plans.reports import REPORTS, Report, ReportParams
 from tradelens.plans.tables import feed_transactions, table_transactions
 from tradelens.sinks import files
 from tradelens.sources.records import LOAD_TRANSACTIONS_SQL, duck_format
-from tradelens.sinks.text import format_report, read_lines, read_numbered_lines, write_report, write_single_file
+from tradelens.sinks.text import format_report, read_lines, read_numbered_lines, write_report
 
 log = logging.getLogger(__name__)
 
@@ -114,14 +115,40 @@ def run_all_reports(
     stored = files.scratch_folder(spark, "report-states")
     states.write.parquet(stored)
     states = spark.read.parquet(stored)
-    for report in REPORTS:
-        typed = reports.report_from_states(states, report, params)
-        write_single_file(typed, report.key_names(), out, report.file_name)
+    write_report_files(states, out, params)
     if audit:
         warn_on_leaks(_leaks_from_states(states))
     return reports.formatted_from_states(states, REPORTS, params)
 
 
+def write_report_files(states: DataFrame, out: str, params: ReportParams | None = None) -> None:
+    """Write every report as one sorted file ``out/<file name>`` with one job.
+
+    The formatted lines of all reports go to a staging folder inside ``out``,
+    partitioned by report, each report's lines in one task and in key order. The
+    files are then moved over their targets in report order, stopping at the first
+    failure; a report without rows gets an empty file. Only the staging folder made
+    here is removed.
+    """
+    params = params or ReportParams()
+    spark = states.sparkSession
+    files.make_dirs(spark, out)
+    staging = f"{out}/_staging-{uuid.uuid4().hex}"
+    lines = states.select("report", "_k_int", "_k_text", reports.formatted_line(REPORTS, params).alias("value"))
+    ordered = lines.repartition("report").sortWithinPartitions(
+        "report", F.col("_k_int").asc_nulls_first(), F.col("_k_text").asc_nulls_first()
+    )
+    ordered.select("report", "value").write.partitionBy("report").text(staging)
+    for report in REPORTS:
+        folder = f"{staging}/report={report.name}"
+        target = f"{out}/{report.file_name}"
+        if files.path_exists(spark, folder):
+            files.replace_file(spark, files.single_part_file(spark, folder), target)
+        else:
+            files.write_text_file(spark, target, "")
+    files.remove_own_folder(spark, staging)
+
+
 def run_all_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight reports over the raw feed, formatted."""
     return run_all_reports(feed_transactions(spark, data_dir))

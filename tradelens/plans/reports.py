@@ -328,10 +328,8 @@ def report_from_states(states: DataFrame, report: Report, params: ReportParams |
     return states.where(F.col("report") == report.name).select(*keys, *values)
 
 
-def formatted_from_states(
-    states: DataFrame, reports: Sequence[Report] = REPORTS, params: ReportParams | None = None
-) -> DataFrame:
-    """All reports as ``(report, value)`` rows, value being the tab-separated line."""
+def formatted_line(reports: Sequence[Report] = REPORTS, params: ReportParams | None = None) -> Column:
+    """Over report states: the row's tab-separated report line, formatted for its report."""
     params = params or ReportParams()
     branches = []
     for report in reports:
@@ -343,7 +341,14 @@ def formatted_from_states(
         else:
             cells += [("_min", DoubleType()), ("_max", DoubleType())]
         branches.append(f"WHEN report = {sql_string(report.name)} THEN {format_line_sql(cells)}")
-    return states.select("report", F.expr(f"CASE {' '.join(branches)} END").alias("value"))
+    return F.expr(f"CASE {' '.join(branches)} END")
+
+
+def formatted_from_states(
+    states: DataFrame, reports: Sequence[Report] = REPORTS, params: ReportParams | None = None
+) -> DataFrame:
+    """All reports as ``(report, value)`` rows, value being the tab-separated line."""
+    return states.select("report", formatted_line(reports, params).alias("value"))
 
 
 def run_reports_single_pass(

@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.plans import reports
-from tradelens.plans.batch import audit_rows, leak_counts, warn_on_leaks
+from tradelens.plans.batch import audit_rows, leak_counts, warn_on_leaks, write_report_files
 from tradelens.plans.reports import REPORTS, ReportParams
 from tradelens.sinks import files
-from tradelens.sinks.text import write_single_file
 from tradelens.sources.records import duck_load_transactions, line_status, load_transactions
 
 LINE_SCHEMA = "file_name string, line_no bigint, extracted_at timestamp, value string"
@@ -214,9 +213,7 @@ def all_reports_stream(
         batch = batch.persist()
         try:
             snapshot(batch, batch_id)
-            for report in REPORTS:
-                typed = reports.report_from_states(batch, report, params)
-                write_single_file(typed, report.key_names(), out, report.file_name)
+            write_report_files(batch, out, params)
         finally:
             batch.unpersist()
 
