@@ -15,6 +15,7 @@ from tradelens.plans.batch import header_leak_audit, warn_on_leaks
 from tradelens.plans.reports import REPORTS, ReportParams
 from tradelens.plans.text_jobs import run_all_from_text, text_transactions, write_text_report
 from tradelens.sinks.text import format_report, write_report, write_single_file
+from tradelens.sources.tables import read_published
 
 LINES = [
     "Country;Year;Commodity Code;Commodity;Flow;Price;Weight;Unit;Amount;Category",
@@ -165,3 +166,17 @@ def test_leak_audit_warns_without_failing(spark, tmp_path, caplog):
         audit = warn_on_leaks(header_leak_audit(text_transactions(spark, src)))
     assert rows_of(audit) == [("category", 1), ("flow", 1)]
     assert "header word 'flow'" in caplog.text
+
+
+def test_command_line_publish(spark, tmp_path):
+    src = write_lines(tmp_path, "in.csv", LINES)
+    root = str(tmp_path / "published")
+    assert main(["publish", src, root]) == 0
+    assert rows_of(read_published(spark, root, year=2016), "country") == [("BRAZIL",), ("Brazil",), ("Chile",)]
+
+
+def test_full_batch_leaves_nothing_cached(spark, tmp_path):
+    spark.catalog.clearCache()
+    src = write_lines(tmp_path, "in.csv", LINES)
+    run_all_from_text(spark, src, str(tmp_path / "results")).collect()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
