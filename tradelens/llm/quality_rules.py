@@ -2,8 +2,8 @@
 
 Each rule looks at a few counts of the whole text and votes good, votes bad or
 abstains. No rule is trusted by itself: expectation-maximisation over the votes of all
-documents estimates how often each rule is right for good and for bad documents, and a
-document is kept when its posterior probability of being good reaches a threshold.
+documents estimates how often each rule is right when it votes, and a document is kept
+when its posterior probability of being good reaches a threshold.
 
 The votes of the corpus are first counted per combination (at most three to the power of
 the number of rules, whatever the corpus size), so the iterations never touch the texts.
@@ -12,6 +12,7 @@ the number of rules, whatever the corpus size), so the iterations never touch th
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,35 +40,34 @@ class Rule:
     """A labelling rule: SQL conditions over :data:`COUNTS`; neither true means it abstains."""
 
     name: str
-    good: str
-    bad: str
+    bad: str = "false"
+    good: str = "false"
 
 
+# Shares are those in common use for web text: a tenth of symbols per word, three tenths of
+# repeated lines or phrases, a mean word length of 3 to 10. Each rule names one kind of
+# defect and abstains without it; only plain prose earns a good vote.
 RULES = (
-    Rule("symbols", "n_symbols <= 0.01 * n_words", "n_symbols > 0.1 * n_words"),
-    Rule("repeated_phrases", "n_repeat_words <= 0.15 * n_words", "n_repeat_words > 0.3 * n_words"),
-    Rule("repeated_lines", "n_lines >= 3 AND n_dup_lines = 0", "n_dup_lines > 0.3 * n_lines"),
-    Rule("capitals", "n_capitals <= 0.1 * word_chars", "n_capitals > 0.3 * word_chars"),
-    Rule("exclamations", "n_exclamations <= 0.02 * n_words", "n_exclamations > 0.1 * n_words"),
-    Rule("word_length", "word_chars BETWEEN 4 * n_words AND 7 * n_words",
-         "word_chars < 3 * n_words OR word_chars > 10 * n_words"),
-    Rule("vocabulary", "n_distinct_words >= 0.4 * n_words", "n_distinct_words < 0.2 * n_words"),
+    Rule("symbols", bad="n_symbols > 0.1 * n_words"),
+    Rule("repeated_phrases", bad="n_repeat_words > 0.3 * n_words"),
+    Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
+    Rule("capitals", bad="n_capitals > 0.3 * word_chars"),
+    Rule("exclamations", bad="n_exclamations > 0.1 * n_words"),
+    Rule("word_length", bad="word_chars < 3 * n_words OR word_chars > 10 * n_words"),
+    Rule("vocabulary", bad="n_distinct_words < 0.2 * n_words"),
+    Rule("plain_prose", good="n_words >= 50 AND n_symbols + n_exclamations <= 0.01 * n_words"),
 )
 
 
-@dataclass(frozen=True)
-class VoteModel:
-    """Log-odds that a document is good: of the prior, and of each rule's good and bad vote."""
-
-    prior: float
-    good_vote: tuple[float, ...]
-    bad_vote: tuple[float, ...]
+def posterior_good(votes: Sequence[Column], accuracies: Sequence[float]) -> Column:
+    """Probability that a row is good, from votes (1, -1 or 0) and the chance that each is right.
 
-    def posterior(self, votes: Sequence[Column]) -> Column:
-        odds = F.lit(self.prior)
-        for vote, good, bad in zip(votes, self.good_vote, self.bad_vote, strict=True):
-            odds = odds + F.when(vote == 1, F.lit(good)).when(vote == -1, F.lit(bad)).otherwise(F.lit(0.0))
-        return 1 / (1 + F.exp(-odds))
+    Good and bad are even before any vote, so a row on which every rule abstains gets 0.5.
+    """
+    odds = F.lit(0.0)
+    for vote, accuracy in zip(votes, accuracies, strict=True):
+        odds = odds + vote * F.lit(math.log(accuracy / (1 - accuracy)))
+    return 1 / (1 + F.exp(-odds))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -136,52 +136,42 @@ def text_counts(text: Column) -> Column:
     )
 
 
-def fit_votes(
-    votes: DataFrame, names: Sequence[str], max_rounds: int = 40, tolerance: float = 1e-4, smoothing: float = 0.01
-) -> VoteModel:
-    """Estimate the rules' accuracies from the vote columns ``names`` (1, -1 or 0) of all rows.
-
-    Starts from the majority vote. A rule's accuracy never falls below one half, so no
-    rule's votes are turned round; ``smoothing`` is the share of made-up votes, half of
-    them wrong, that keeps every estimate away from 0 and 1. No rows give even odds.
+def fit_accuracies(
+    votes: DataFrame,
+    names: Sequence[str],
+    start: float = 0.8,
+    smoothing: float = 0.01,
+    max_rounds: int = 50,
+    tolerance: float = 1e-3,
+) -> list[float]:
+    """How often each rule is right when it votes, from the vote columns ``names`` of all rows.
+
+    Expectation-maximisation: the accuracies give every combination of votes a posterior, and
+    the posteriors give new accuracies. They begin at ``start``, which also counts as the
+    outcome of ``smoothing`` times as many extra votes as there are rows, and stay at one half
+    or above, so no rule's votes are turned round. Without rows they stay at ``start``.
     """
     patterns = votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).coalesce(1).checkpoint()
     columns = [F.col(name) for name in names]
-    model = VoteModel(0.0, (1.0,) * len(names), (-1.0,) * len(names))
+    accuracies = [start] * len(names)
     for _ in range(max_rounds):
-        weighted = patterns.select(*names, "n", (F.col("n") * model.posterior(columns)).alias("good"))
-        bad = F.col("n") - F.col("good")
-        sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
-        for i, vote in enumerate(columns):
-            sums += [
-                F.sum(F.when(vote == 1, F.col("good")).otherwise(0.0)).alias(f"right_good_{i}"),
-                F.sum(F.when(vote == -1, F.col("good")).otherwise(0.0)).alias(f"wrong_good_{i}"),
-                F.sum(F.when(vote == -1, bad).otherwise(0.0)).alias(f"right_bad_{i}"),
-                F.sum(F.when(vote == 1, bad).otherwise(0.0)).alias(f"wrong_bad_{i}"),
-            ]
-        found = weighted.agg(*sums).first()
-        if not found["n"]:
-            return VoteModel(0.0, (0.0,) * len(names), (0.0,) * len(names))
-        extra = smoothing * found["n"]
-
-        def accuracy(i: int, kind: str) -> float:
-            right, wrong = found[f"right_{kind}_{i}"], found[f"wrong_{kind}_{i}"]
-            return max(0.5, (right + extra / 2) / (right + wrong + extra))
-
-        share = (found["good"] + extra / 2) / (found["n"] + extra)
-        on_good = [accuracy(i, "good") for i in range(len(names))]
-        on_bad = [accuracy(i, "bad") for i in range(len(names))]
-        fitted = VoteModel(
-            math.log(share / (1 - share)),
-            tuple(math.log(g / (1 - b)) for g, b in zip(on_good, on_bad)),
-            tuple(math.log((1 - g) / b) for g, b in zip(on_good, on_bad)),
-        )
-        before = (model.prior, *model.good_vote, *model.bad_vote)
-        after = (fitted.prior, *fitted.good_vote, *fitted.bad_vote)
-        model = fitted
-        if max(abs(x - y) for x, y in zip(before, after)) < tolerance:
+        good = posterior_good(columns, accuracies)
+        right = [F.when(v == 1, good).when(v == -1, 1 - good).otherwise(0.0) for v in columns]
+        sums = patterns.agg(
+            F.sum("n").alias("n"),
+            F.array(*(F.sum(F.col("n") * r) for r in right)).alias("right"),
+            F.array(*(F.sum(F.col("n") * F.abs(v)) for v in columns)).alias("voted"),
+        ).first()
+        if not sums["n"]:
+            break
+        extra = smoothing * sums["n"]
+        before = accuracies
+        accuracies = [
+            max(0.5, (r + start * extra) / (voted + extra)) for r, voted in zip(sums["right"], sums["voted"])
+        ]
+        if max(abs(x - y) for x, y in zip(before, accuracies)) < tolerance:
             break
-    return model
+    return accuracies
 
 
 def score_quality(
@@ -202,24 +192,16 @@ def score_quality(
     column ``quality`` replaces one of that name in ``keep``.
     """
     kept_columns = [docs[f"`{c}`"] for c in keep if c != "quality"]
-    counted = docs.select(*kept_columns, text_counts(whole_text(text_col)).alias("quality"))
-    names = [f"vote_{i}" for i in range(len(rules))]
-    counts = [f"quality.{c}" for c in COUNTS]
     # One pass over the texts: later steps read the counts from the checkpoint.
-    stored = counted.checkpoint()
-    votes = [
-        F.when(F.expr(rule.bad), -1).when(F.expr(rule.good), 1).otherwise(0).alias(name)
-        for rule, name in zip(rules, names, strict=True)
-    ]
-    model = fit_votes(stored.select(*counts).select(*votes), names)
+    counted = docs.select(*kept_columns, text_counts(whole_text(text_col)).alias("quality")).checkpoint()
+    votes = [F.when(_on_counts(r.bad), -1).when(_on_counts(r.good), 1).otherwise(0) for r in rules]
+    names = [r.name for r in rules]
+    accuracies = fit_accuracies(counted.select(*(v.alias(name) for v, name in zip(votes, names))), names)
 
     n = F.col("quality.n_words")
     base_failed = (n < min_words) | (F.col("quality.n_repeat_words") > max_repeat_share * n)
-    in_struct = [
-        F.when(_within(rule.bad), -1).when(_within(rule.good), 1).otherwise(0) for rule in rules
-    ]
-    posterior = model.posterior(in_struct)
-    return stored.withColumn(
+    posterior = posterior_good(votes, accuracies)
+    return counted.withColumn(
         "quality",
         F.col("quality")
         .withField("base_failed", base_failed)
@@ -228,11 +210,9 @@ def score_quality(
     )
 
 
-def _within(condition: str) -> Column:
+def _on_counts(condition: str) -> Column:
     """A rule's condition, with its counts read from the ``quality`` struct."""
-    for name in COUNTS:
-        condition = condition.replace(name, f"quality.{name}")
-    return F.expr(condition)
+    return F.expr(re.sub(r"\b(" + "|".join(COUNTS) + r")\b", r"quality.\1", condition))
 
 
 def filter_by_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
