@@ -69,8 +69,54 @@ def split_words(text: str) -> list[str]:
     return [text[m.start() : m.end()] for m in WORDS.finditer(stand_in)]
 
 
-class BpeVocabulary:
-    """Tokens and merges of a tokenizer file, and the encodings of the words seen so far."""
+class WordMemory:
+    """Encodes texts word by word, remembering the token ids of each distinct word."""
+
+    #: Strings that become one id wherever they are written out in a text.
+    special: dict[str, int]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens of each word, and the ids of all of them in a row."""
+        raise NotImplementedError
+
+    def _forget(self) -> None:
+        self.word_index = {content: i for i, content in enumerate(self.special)}
+        self._ids = np.array(list(self.special.values()), np.int32)
+        self._counts = np.ones(len(self.special), np.int64)
+        self._starts = np.arange(len(self.special))
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self._special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
+
+    def _words(self, text: str) -> list[str]:
+        if not any(content in text for content in self.special):
+            return split_words(text)
+        parts = self._special_split.split(text)
+        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else split_words(part))]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text. Special tokens written out in a text become their own id."""
+        if not hasattr(self, "word_index") or len(self.word_index) > MAX_WORDS:
+            self._forget()
+        rows = [self._words(text) for text in texts]
+        new = list({w for row in rows for w in row} - self.word_index.keys())
+        if new:
+            counts, ids = self.encode_words(new)
+            first = len(self.word_index)
+            self.word_index.update(zip(new, range(first, first + len(new))))
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])
+            self._counts = np.concatenate([self._counts, counts])
+            self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
+        out = []
+        for row in rows:
+            index = np.fromiter(map(self.word_index.__getitem__, row), np.int64, len(row))
+            counts = self._counts[index]
+            shift = np.repeat(self._starts[index] - (np.cumsum(counts) - counts), counts)
+            out.append(self._ids[shift + np.arange(len(shift))])
+        return out
+
+
+class BpeVocabulary(WordMemory):
+    """Tokens and merges of a tokenizer file, encoding by speculated matches."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
@@ -86,9 +132,6 @@ class BpeVocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for content, i in self.special.items():
             self.tokens[i] = content.encode()
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self._special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")" if longest_first else "(?!)")
-
         n = self.size = len(self.tokens)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         left = np.array([vocab[a] for a, _ in merges], np.int64)
@@ -106,16 +149,11 @@ class BpeVocabulary:
 
         # Greedy matches may only propose tokens that are the encoding of their own bytes.
         self._matcher = ahocorasick.Automaton()
-        self._length = np.array([len(t) for t in self.tokens], np.int64)
+        self._length = np.array([len(t) for t in self.tokens])
         for i in vocab.values():
             if 0xFF not in self.tokens[i] and self.merge(self.tokens[i]) == [i]:
                 self._matcher.add_word(self.tokens[i].decode("latin-1"), i)
         self._matcher.make_automaton()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.word_index: dict[str, int] = {}
-        self._ids, self._starts, self._counts = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding of one word: the earliest merge first, from the left."""
@@ -161,61 +199,31 @@ class BpeVocabulary:
             b[rows[~undo_a]] = self._left[b[rows[~undo_a]]]
         return good
 
-    def learn(self, words: Iterable[str]) -> int:
-        """Encode the words not known yet; returns how many had to be merged step by step."""
-        new = [w for w in words if w not in self.word_index]
-        if not new:
-            return 0
-        as_bytes = [w.encode() for w in new]
+    def speculate(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Greedy longest matches of all words: token ids, the word of each, and which words they prove."""
         # 0xFF never occurs in UTF-8, so no match crosses a word's end.
-        found = np.array(list(self._matcher.iter_long(b"\xff".join(as_bytes).decode("latin-1"))), np.int64).reshape(-1, 2)
-        ends, ids = found[:, 0] + 1, found[:, 1]
-        lengths = np.array([len(w) for w in as_bytes], np.int64)
-        word_ends = np.cumsum(lengths + 1) - 1
-        word_of = np.searchsorted(word_ends, ends)
-        covered = np.bincount(word_of, self._length[ids], len(new)) == lengths
+        joined = b"\xff".join(words).decode("latin-1")
+        found = np.array(list(self._matcher.iter_long(joined)), np.int64).reshape(-1, 2)
+        lengths = np.array([len(w) for w in words], np.int64)
+        ids, word_of = found[:, 1], np.searchsorted(np.cumsum(lengths + 1) - 1, found[:, 0] + 1)
+        proved = np.bincount(word_of, self._length[ids], len(words)) == lengths
         near = np.flatnonzero(word_of[1:] == word_of[:-1])
         pairs, which = np.unique(ids[near] * self.size + ids[near + 1], return_inverse=True)
         fits = self.compatible(pairs // self.size, pairs % self.size)[which]
-        proved = covered
         proved[word_of[near[~fits]]] = False
+        return ids, word_of, proved
 
-        counts = np.bincount(word_of, minlength=len(new))
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        as_bytes = [w.encode() for w in words]
+        ids, word_of, proved = self.speculate(as_bytes)
         failed = np.flatnonzero(~proved)
         repaired = [self.merge(as_bytes[i]) for i in failed.tolist()]
         kept = proved[word_of]
+        counts = np.bincount(word_of, minlength=len(words))
         counts[failed] = [len(x) for x in repaired]
-        starts = np.empty(len(new), np.int64)
-        starts[proved] = np.cumsum(counts[proved]) - counts[proved]
-        starts[failed] = kept.sum() + np.cumsum(counts[failed]) - counts[failed]
-        first = len(self.word_index)
-        self.word_index.update(zip(new, range(first, first + len(new))))
-        self._starts = np.concatenate([self._starts, starts + len(self._ids)])
-        self._counts = np.concatenate([self._counts, counts])
-        self._ids = np.concatenate([self._ids, ids[kept], np.array([i for x in repaired for i in x], np.int64)]).astype(np.int32)
-        return len(failed)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text. Special tokens written out in a text become their own id."""
-        if len(self.word_index) > MAX_WORDS:
-            self._forget()
-        parts = [self._special_split.split(t) if any(s in t for s in self.special) else [t] for t in texts]
-        words = [[w for i, part in enumerate(p) for w in ([part] if i % 2 else split_words(part))] for p in parts]
-        self.learn({w for row in words for w in row} - self.special.keys())
-        for content, i in self.special.items():
-            if content not in self.word_index:
-                self.word_index[content] = len(self.word_index)
-                self._starts = np.append(self._starts, len(self._ids))
-                self._counts = np.append(self._counts, 1)
-                self._ids = np.append(self._ids, np.int32(i))
-        out = []
-        for row in words:
-            index = np.fromiter(map(self.word_index.__getitem__, row), np.int64, len(row))
-            counts = self._counts[index]
-            ends = np.cumsum(counts)
-            shift = np.repeat(self._starts[index] - (ends - counts), counts)
-            out.append(self._ids[shift + np.arange(len(shift))])
-        return out
+        all_ids = np.concatenate([ids[kept], np.array([i for x in repaired for i in x], np.int64)])
+        owners = np.concatenate([word_of[kept], np.repeat(failed, counts[failed])])
+        return counts, all_ids[np.argsort(owners, kind="stable")]
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
@@ -257,7 +265,7 @@ def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") ->
         return file.read()
 
 
-def _appended(docs: DataFrame, *fields: T.StructField) -> T.StructType:
+def with_fields(docs: DataFrame, *fields: T.StructField) -> T.StructType:
     return T.StructType([*(f for f in docs.schema if f.name not in {x.name for x in fields}), *fields])
 
 
@@ -271,7 +279,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer: str | None
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     new = [T.StructField("ids", T.ArrayType(T.IntegerType(), False))]
     new += [T.StructField("decoded", T.StringType())] if decode else []
-    schema = _appended(docs, *new)
+    schema = with_fields(docs, *new)
     kept = [f.name for f in schema][: -len(new)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
