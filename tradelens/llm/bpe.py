@@ -21,6 +21,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,7 +239,7 @@ def vocabulary(tokenizer_json: str) -> BpeVocabulary:
 def text_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of the batches with about ``BATCH_CHARS`` characters (or one text), and their texts."""
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.utf8_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.utf8_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         start = total = 0
         for i, size in enumerate(sizes.tolist()):
             if i > start and total + size > BATCH_CHARS:
