@@ -126,16 +126,13 @@ def scan_licenses(
             lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _word_grams(w).alias("grams")),
         ).alias("text"),
     ).select("row", "kept", "text.n_words", F.posexplode_outer("text.grams").alias("at", "gram"))
+    # What belongs to a row or a template is part of the keys, so that only numbers are aggregated.
+    of_row, of_template = ["row", "kept", "n_words"], ["template", "label", "exact", "n_grams"]
     # Rows without any match keep one group of their own, so the texts are read once.
     diagonals = (
         in_text.join(grams, "gram", "left")
-        .groupBy("row", "template", (F.col("at") - F.col("template_at")).alias("diagonal"))
+        .groupBy(*of_row, *of_template, (F.col("at") - F.col("template_at")).alias("diagonal"))
         .agg(
-            F.first("kept").alias("kept"),
-            F.first("n_words").alias("n_words"),
-            F.first("label").alias("label"),
-            F.first("exact").alias("exact"),
-            F.first("n_grams").alias("n_grams"),
             F.count("template").alias("votes"),
             F.min("at").alias("start"),
             F.max("at").alias("end"),
@@ -146,10 +143,9 @@ def scan_licenses(
     spans = (
         diagonals.withColumn("new", F.when(F.col("exact") | (apart > max_shift) | apart.isNull(), 1).otherwise(0))
         .withColumn("span", F.sum("new").over(by_diagonal))
-        .groupBy("row", "template", "span")
+        .groupBy(*of_row, *of_template, "span")
         .agg(
-            *(F.first(c).alias(c) for c in ("kept", "n_words", "label", "exact", "n_grams")),
-            F.least(F.lit(1.0), F.sum("votes") / F.first("n_grams")).alias("share"),
+            F.least(F.lit(1.0), F.sum("votes") / F.col("n_grams")).alias("share"),
             F.min("start").alias("start"),
             (F.max("end") + GRAM_WORDS - 1).alias("end"),
         )
@@ -164,12 +160,8 @@ def scan_licenses(
         "share",
     )
     return (
-        spans.groupBy("row")
-        .agg(
-            F.first("kept").alias("kept"),
-            F.first("n_words").alias("n_words"),
-            F.sort_array(F.collect_list(F.when(verified, place))).alias("found"),
-        )
+        spans.groupBy(*of_row)
+        .agg(F.sort_array(F.collect_list(F.when(verified, place))).alias("found"))
         .select("kept.*", "n_words", "found")
     )
 
