@@ -159,7 +159,13 @@ def covered_bytes(size: int, starts: np.ndarray, counts: np.ndarray, length: int
     return np.cumsum(change[:-1]) > 0
 
 
-def _without_repeats(length: int, text_col: str, schema: T.StructType, kept: list[str]):
+def _whole_characters(data: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``out``, extended to all bytes of each UTF-8 character that it touches."""
+    character = np.cumsum((data & 0xC0) != 0x80) - 1
+    return (np.bincount(character, out) > 0)[character]
+
+
+def _without_repeats(length: int, text_col: str, schema: T.StructType, kept: list[str], whole_characters: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, text_col):
             rest, removed, spans, sizes = [], [], [], []
@@ -169,7 +175,10 @@ def _without_repeats(length: int, text_col: str, schema: T.StructType, kept: lis
                 if found:
                     first, counts = np.array(found).T
                     out = covered_bytes(len(data), first, counts, length)
-                    rest.append(np.frombuffer(data, np.uint8)[~out].tobytes())
+                    content = np.frombuffer(data, np.uint8)
+                    if whole_characters:
+                        out = _whole_characters(content, out)
+                    rest.append(content[~out].tobytes())
                     spans.append(int(np.count_nonzero(np.diff(out.astype(np.int8), prepend=0) == 1)))
                 else:
                     rest.append(data)
@@ -187,13 +196,16 @@ def _without_repeats(length: int, text_col: str, schema: T.StructType, kept: lis
     return remove
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 200, text_col: str = "text") -> DataFrame:
+def remove_repeated_text(
+    docs: DataFrame, length: int = 200, text_col: str = "text", whole_characters: bool = False
+) -> DataFrame:
     """``docs`` with every byte removed that a window of ``length`` bytes covers which also starts elsewhere.
 
     Adds n_bytes, n_removed, n_spans (removed runs) and ``kept``, the remaining bytes in a row.
     Windows lie within one text, as UTF-8; elsewhere is any other place in any row, the same text
     included, so of repeated rows none keeps a window. All windows are judged on the input. A NULL
-    text counts as empty. Existing columns of these names are replaced; names must be unique.
+    text counts as empty. With ``whole_characters`` the other bytes of a character that a removed run
+    touches go too, so that ``kept`` is always text. Existing columns of these names are replaced; names must be unique.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Identifies a row by its text, whatever columns it has; equal texts have equal results.
@@ -231,7 +243,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, text_col: str = "te
     schema = with_fields(docs, *new)
     kept = [f.name for f in schema][: -len(new)]
     return with_ranges.join(starts, ["_id", "_mark"], "left").mapInArrow(
-        _without_repeats(length, text_col, schema, kept), schema
+        _without_repeats(length, text_col, schema, kept, whole_characters), schema
     )
 
 
