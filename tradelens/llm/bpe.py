@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -33,7 +34,7 @@ from tradelens.plans.tables import read_table
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Words remembered by one Python worker before it starts afresh, and characters per batch:
 # together they bound its memory to a few hundred megabytes.
-MAX_WORDS = 500_000
+MAX_WORDS = 800_000
 BATCH_CHARS = 1_000_000
 _ALWAYS_UNASSIGNED = "͸"
 
@@ -55,21 +56,41 @@ def _newer_letters() -> frozenset[str]:
     return frozenset(regex.findall(r"[\p{L}\p{N}]", unassigned))
 
 
-def _has_newer_letters(text: str) -> bool:
-    try:
-        text.encode("latin-1")  # much faster than looking at each character
-    except UnicodeEncodeError:
-        return not _newer_letters().isdisjoint(text)
-    return False
+@lru_cache(maxsize=1)
+def _western_words() -> re.Pattern:
+    """:data:`WORDS` for texts within Latin-1, for which ``re`` is several times faster."""
+    characters = "".join(map(chr, range(256)))
+    letters, digits, spaces = ("".join(map(re.escape, regex.findall(c, characters))) for c in (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(
+        rf"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{digits}]+| ?[^{letters}{digits}{spaces}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    )
 
 
 def split_words(text: str) -> list[str]:
-    if not _has_newer_letters(text):
+    try:
+        text.encode("latin-1")  # much faster than looking at each character
+        return _western_words().findall(text)
+    except UnicodeEncodeError:
+        pass
+    if _newer_letters().isdisjoint(text):
         return WORDS.findall(text)
     stand_in = "".join(_ALWAYS_UNASSIGNED if c in _newer_letters() else c for c in text)
     return [text[m.start() : m.end()] for m in WORDS.finditer(stand_in)]
 
 
+class _Index(dict[str, int]):
+    """Numbers words as they are first asked for, and lists the new ones."""
+
+    def __init__(self, words: Iterable[str]):
+        super().__init__((w, i) for i, w in enumerate(words))
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 class WordMemory:
     """Encodes texts word by word, remembering the token ids of each distinct word."""
 
@@ -81,7 +102,7 @@ class WordMemory:
         raise NotImplementedError
 
     def _forget(self) -> None:
-        self.word_index = {content: i for i, content in enumerate(self.special)}
+        self.word_index = _Index(self.special)
         self._ids = np.array(list(self.special.values()), np.int32)
         self._counts = np.ones(len(self.special), np.int64)
         self._starts = np.arange(len(self.special))
@@ -98,18 +119,18 @@ class WordMemory:
         """Token ids of each text. Special tokens written out in a text become their own id."""
         if not hasattr(self, "word_index") or len(self.word_index) > MAX_WORDS:
             self._forget()
-        rows = [self._words(text) for text in texts]
-        new = list({w for row in rows for w in row} - self.word_index.keys())
-        if new:
-            counts, ids = self.encode_words(new)
-            first = len(self.word_index)
-            self.word_index.update(zip(new, range(first, first + len(new))))
+        rows = []
+        for text in texts:
+            words = self._words(text)
+            rows.append(np.fromiter(map(self.word_index.__getitem__, words), np.int64, len(words)))
+        if self.word_index.new:
+            counts, ids = self.encode_words(self.word_index.new)
+            self.word_index.new = []
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])
             self._counts = np.concatenate([self._counts, counts])
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
         out = []
-        for row in rows:
-            index = np.fromiter(map(self.word_index.__getitem__, row), np.int64, len(row))
+        for index in rows:
             counts = self._counts[index]
             shift = np.repeat(self._starts[index] - (np.cumsum(counts) - counts), counts)
             out.append(self._ids[shift + np.arange(len(shift))])
