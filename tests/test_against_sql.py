@@ -14,12 +14,26 @@ import pytest
 
 from tradelens.plans import batch, fields_table, quality, raw_feed, requests, typed_table
 from tradelens.plans.publish import (
+    publish_feed,
     publish_transactions_by_year,
     published_price_range,
-    transactions_by_year_from_published,
+    published_transactions_by_year,
 )
+from tradelens.sinks.files import scratch_folder
 from tradelens.sources import tables as stored_tables
 
+
+def _from_published(job):
+    """``job`` over a table that is published from the feed first."""
+
+    def run(spark, data_dir):
+        root = scratch_folder(spark, "published")
+        publish_feed(spark, data_dir, root)
+        return job(spark, root)
+
+    return run
+
+
 TABLES = ("trade_lines", "trade_fields", "trade_rows", "report_requests")
 
 JOBS = {
@@ -108,8 +122,8 @@ JOBS = {
     "write_report": (batch.write_report_job, typed_table.WRITE_REPORT_SQL),
     "export_single_file": (batch.export_single_file_job, batch.EXPORT_SINGLE_FILE_SQL),
     "publish_transactions_by_year": (publish_transactions_by_year, stored_tables.PUBLISHED_ROWS_SQL),
-    "published_price_range": (published_price_range, raw_feed.PRICE_RANGE_SQL),
-    "transactions_by_year_from_published": (transactions_by_year_from_published, raw_feed.TRANSACTIONS_BY_YEAR_SQL),
+    "published_price_range": (_from_published(published_price_range), raw_feed.PRICE_RANGE_SQL),
+    "published_transactions_by_year": (_from_published(published_transactions_by_year), raw_feed.TRANSACTIONS_BY_YEAR_SQL),
     "row_validity_summary": (quality.row_validity_summary_job, quality.ROW_VALIDITY_SUMMARY_SQL),
     "quarantine_rejected_lines": (quality.quarantine_rejected_lines, quality.QUARANTINE_REJECTED_LINES_SQL),
     "duplicate_transactions": (quality.duplicate_transactions, quality.DUPLICATE_TRANSACTIONS_SQL),

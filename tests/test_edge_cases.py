@@ -13,7 +13,7 @@ import math
 
 import pytest
 
-from conftest import rows_of, write_lines
+from line_helpers import rows_of, write_lines
 from tradelens.functions.formatting import format_line
 from tradelens.plans import reports
 from tradelens.plans.batch import header_leak_audit

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_of, write_lines
+from line_helpers import rows_of, write_lines
 from tradelens.plans import reports
 from tradelens.plans.text_jobs import text_transactions
 

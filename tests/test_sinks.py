@@ -8,13 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of, write_lines
+from line_helpers import rows_of, write_lines
 from tradelens.__main__ import main
 from tradelens.operators.ordering import order_report, with_position
 from tradelens.plans.batch import header_leak_audit, warn_on_leaks
 from tradelens.plans.reports import REPORTS, ReportParams
 from tradelens.plans.text_jobs import run_all_from_text, text_transactions, write_text_report
-from tradelens.sinks.text import format_report, write_report, write_single_file
+from tradelens.sinks.text import format_report, write_report
 from tradelens.sources.tables import read_published
 
 LINES = [
@@ -83,17 +83,6 @@ def test_positions_follow_code_point_order(spark):
     assert ordered == [(y, c) for _, y, c in got]
 
 
-def test_write_single_file_replaces_only_its_file(spark, tmp_path):
-    folder = tmp_path / "out"
-    folder.mkdir()
-    (folder / "keep.txt").write_text("mine\n")
-    df = spark.createDataFrame([(2, "b"), (1, "a")], "k int, v string")
-    write_single_file(df, ["k"], str(folder), "r.txt")
-    write_single_file(df.where("k = 1"), ["k"], str(folder), "r.txt")
-    assert (folder / "r.txt").read_text() == "1\ta\n"
-    assert _visible(folder) == ["keep.txt", "r.txt"]
-
-
 def test_text_report_job_refuses_existing_folder_before_reading(spark, tmp_path):
     src = write_lines(tmp_path, "in.csv", LINES)
     out = tmp_path / "q2"

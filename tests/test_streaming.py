@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from conftest import rows_of
+from line_helpers import rows_of
 from tradelens.plans.batch import formatted_reports
 from tradelens.plans.quality import rejected_lines
 from tradelens.plans.reports import run_report

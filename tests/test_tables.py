@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import pytest
-
-from conftest import rows_of
+from line_helpers import rows_of
 from tradelens.sinks import files
 from tradelens.sources import tables
 from tradelens.sources.records import load_transactions
@@ -44,9 +42,7 @@ def test_publish_keeps_null_years_prunes_and_replaces(spark, tmp_path):
     assert rows_of(tables.read_published(spark, root)) == rows_of(second)
 
 
-@pytest.mark.parametrize("broadcast_limit", [tables.MAX_BROADCAST_FILES, 0])
-def test_incremental_ingest_takes_each_file_once(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_FILES", broadcast_limit)
+def test_incremental_ingest_takes_each_file_once(spark, tmp_path):
     root = str(tmp_path / "ingested")
     assert tables.ingest_new_files(_lines(spark, FILE_A), root) == 1
     assert tables.ingest_new_files(_lines(spark, FILE_A), root) == 0

@@ -127,18 +127,38 @@ def is_blank_sql(x: str) -> str:
     return f"(length(btrim({x}, {sql_string(TRIM_CHARS)})) = 0)"
 
 
+def _irregular_case() -> tuple[str, str]:
+    """Characters that lower-casing alone does not fold, and what each folds to.
+
+    Two characters are equal but for case when their upper-case forms are, so each
+    character folds to the lower-case form of its upper-case form: the long s to s, the
+    micro sign and the Greek symbol letters to their letters. Sigmas are listed because
+    lower-casing a whole word picks the final form by position. Dotted capital I and
+    dotless small i both count as ``i``.
+    """
+    folded = {"İ": "i", "ı": "i", "Σ": "σ", "ς": "σ"}
+    for c in map(chr, range(0x80, 0x10000)):
+        upper = c.upper()
+        lower = upper.lower()
+        if len(upper) == len(lower) == 1 and lower != c.lower() and not c.isascii():
+            folded.setdefault(c, lower)
+    return "".join(folded), "".join(folded.values())
+
+
+_IRREGULAR, _FOLDED = _irregular_case()
+
+
 def fold_case_sql(x: str) -> str:
-    """Case-fold text for comparisons that ignore case.
+    """Case-fold text, character by character, for comparisons that ignore case.
 
-    Dotted capital I and dotless small i both count as ``i`` before lower-casing, so
-    that ``BRAZİL`` and ``brazıl`` compare equal to ``Brazil``.
+    ``BRAZİL`` and ``brazıl`` compare equal to ``Brazil``, and ``ΟΔΟΣ`` to ``οδος``.
     """
-    return f"lower(translate({x}, 'İı', 'ii'))"
+    return f"lower(translate({x}, '{_IRREGULAR}', '{_FOLDED}'))"
 
 
 def fold_case(c: Column) -> Column:
     """:func:`fold_case_sql` for a Column."""
-    return F.lower(F.translate(c, "İı", "ii"))
+    return F.lower(F.translate(c, _IRREGULAR, _FOLDED))
 
 
 def equals_ignore_case_sql(x: str, value: str) -> str:

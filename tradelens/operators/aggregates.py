@@ -54,20 +54,28 @@ def mean_rounded_by(df: DataFrame, keys: str | Sequence[str], value: str, scale:
     the mean of those integers is rounded half up, then scaled back. NaN and infinite
     values are skipped. Summing integers makes the result independent of the order
     in which partial sums are combined.
+
+    A double of 2**53 units or more has no digits left below one unit, so a group with
+    such a value gets its plain mean.
     """
     keys = _keys(keys)
     v = F.col(value)
     factor = 10**scale
-    # Units are summed as 38-digit decimals, so totals cannot overflow at any scale.
-    units = F.round(v * F.lit(factor)).cast("decimal(38,0)")
+    exact = F.abs(v) < 2.0**53 / factor
+    units = F.when(exact, F.round(v * factor)).cast("decimal(18,0)")
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    kept = _valid(df.where(finite), keys)
-    summed = kept.groupBy(*keys).agg(F.sum(units).alias("_units"), F.count(F.lit(1)).alias("_n"))
+    summed = _valid(df.where(finite), keys).groupBy(*keys).agg(
+        F.sum(units.cast("decimal(38,0)")).alias("_units"),
+        F.count(F.lit(1)).alias("_n"),
+        F.bool_and(exact).alias("_exact"),
+        # Scaled down by a power of two, which loses nothing here, the sum cannot overflow.
+        (F.avg(v * 2.0**-64) * 2.0**64).alias("_plain"),
+    )
     # floor(total / n + 1/2) == floor((2 total + n) / (2 n)), computed exactly.
     num = F.col("_units") * 2 + F.col("_n")
     den = F.col("_n") * 2
-    rounded = (num - F.pmod(num, den)) / den
-    return summed.select(*keys, (rounded.cast("double") / F.lit(float(factor))).alias(f"avg_{value}"))
+    rounded = ((num - F.pmod(num, den)) / den).cast("double") / F.lit(float(factor))
+    return summed.select(*keys, F.when(F.col("_exact"), rounded).otherwise(F.col("_plain")).alias(f"avg_{value}"))
 
 
 def min_max_by(df: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:

@@ -77,12 +77,7 @@ def _leaks_from_states(states: DataFrame) -> DataFrame:
     for column, report in (("category", "transactions_by_category"), ("flow", "transactions_by_flow")):
         hit = (F.col("report") == report) & leaked_header_word("_k_text", column)
         per_column.append(F.sum(F.when(hit, F.col("transactions")).otherwise(0)).alias(column))
-    counts = states.agg(*per_column)
-    return counts.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("leaked_rows")) for c in LEAK_COLUMNS])
-        ).alias("r")
-    ).select("r.column", "r.leaked_rows")
+    return audit_rows(states.agg(*per_column))
 
 
 def formatted_reports(rows: DataFrame, params: ReportParams | None = None, reports_: Sequence[Report] = REPORTS) -> DataFrame:
@@ -100,21 +95,18 @@ def run_all_reports(
     """Produce the eight reports from one read of ``rows``.
 
     Without ``out`` the formatted lines are returned lazily. With ``out`` the report
-    states (one row per report group, however large the input) are first written as
-    a table under the session's checkpoint folder; every report is then written from
+    states (one row per report group, however large the input) are first
+    checkpointed; every report is then written from
     that table as one sorted text file in ``out`` (replacing that file only), in
     report order, stopping at the first failure; then the header leak audit runs and
     warns. The input is scanned once however many files are written, the lineage is
-    cut at the small table, and nothing stays cached in the session.
+    cut at the small checkpoint, and nothing stays cached in the session.
     """
     params = params or ReportParams()
     states = reports.report_states(rows, REPORTS, params)
     if out is None:
         return reports.formatted_from_states(states, REPORTS, params)
-    spark = rows.sparkSession
-    stored = files.scratch_folder(spark, "report-states")
-    states.write.parquet(stored)
-    states = spark.read.parquet(stored)
+    states = files.checkpointed(states)
     write_report_files(states, out, params)
     if audit:
         warn_on_leaks(_leaks_from_states(states))
@@ -182,15 +174,7 @@ def export_single_file(rows: DataFrame, out: str, params: ReportParams | None =
     """Write each of the eight reports as one named, sorted file in ``out`` and return
     the lines read back as ``(file, line_no, value)``."""
     run_all_reports(rows, out=out, params=params, audit=False)
-    spark = rows.sparkSession
-    parts = []
-    for report in REPORTS:
-        path = f"{out}/{report.file_name}"
-        parts.append(read_numbered_lines(spark, path).select(F.lit(report.file_name).alias("file"), "line_no", "value"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return read_numbered_lines(rows.sparkSession, *(f"{out}/{report.file_name}" for report in REPORTS))
 
 
 def export_single_file_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,27 +23,20 @@ def publish_transactions_by_year(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def published_price_range(
-    spark: SparkSession,
-    data_dir: str,
-    country: str = reports.DEFAULT_COUNTRY,
-    year: int = reports.DEFAULT_YEAR,
+    spark: SparkSession, root: str, country: str = reports.DEFAULT_COUNTRY, year: int = reports.DEFAULT_YEAR
 ) -> DataFrame:
-    """Publish the feed, then answer the one-year price range from the published table.
+    """The one-year price range from the table published under ``root``.
 
     Only the requested year's partition is listed and read (partition pruning), so the
     cost of the report follows the size of one year, not of the whole table.
     """
-    root = files.scratch_folder(spark, "published")
-    publish_by_year(feed_transactions(spark, data_dir), root)
     return reports.price_range(read_published(spark, root, year=year), country, year)
 
 
-def transactions_by_year_from_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the feed, then count rows per valid year from the published table.
+def published_transactions_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per valid year from the table published under ``root``.
 
     The year is the partition column, so the count reads no data column at all:
     Spark only needs the row counts of each year's files.
     """
-    root = files.scratch_folder(spark, "published")
-    publish_by_year(feed_transactions(spark, data_dir), root)
     return reports.transactions_by_year(read_published(spark, root))

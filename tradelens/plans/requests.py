@@ -2,9 +2,9 @@
 
 Each request names a country and, optionally, a year and a flow. Instead of joining
 every transaction to the requests (which would send all rows of a hot country to one
-task), the transactions are first reduced to partial states per (folded country,
-year, folded flow). Those states are few, bounded by the number of distinct
-combinations, and only they are joined to the requests and combined per request.
+task), the transactions are first aggregated per folded country, and within it per year,
+per folded flow and per both. Those rows are few, bounded by the number of distinct
+combinations, and each request is joined with exactly one of them.
 """
 
 from __future__ import annotations
@@ -18,18 +18,24 @@ from tradelens.sources.records import LOAD_TRANSACTIONS_SQL, duck_fold
 
 
 def country_states(rows: DataFrame) -> DataFrame:
-    """Partial aggregates per (folded country, year, folded flow)."""
-    price = F.col("price")
-    return rows.groupBy(
-        fold_case(F.col("country")).alias("_country"),
-        F.col("year").alias("_year"),
-        fold_case(F.col("flow")).alias("_flow"),
-    ).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(price).alias("_priced"),
-        F.sum(price).alias("_sum"),
-        F.min(price).alias("_min"),
-        F.max(price).alias("_max"),
+    """Aggregates per folded country, with and without its years and folded flows.
+
+    ``_any_year`` and ``_any_flow`` tell the totals over all years or flows from the rows
+    of one year or flow, so every request finds its answer in a single row.
+    """
+    keyed = rows.select(
+        fold_case(F.col("country")).alias("_country"), F.col("year").alias("_year"),
+        fold_case(F.col("flow")).alias("_flow"), "price",
+    )
+    country, year, flow = F.col("_country"), F.col("_year"), F.col("_flow")
+    sets = [[country, year, flow], [country, year], [country, flow], [country]]
+    return keyed.groupingSets(sets, country, year, flow).agg(
+        (F.grouping("_year") == 1).alias("_any_year"),
+        (F.grouping("_flow") == 1).alias("_any_flow"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("price").alias("avg_price"),
     )
 
 
@@ -42,23 +48,24 @@ def reports_for_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """
     wanted = requests.select(
         "request_id",
-        fold_case(F.btrim(F.col("country"), F.lit(TRIM_CHARS))).alias("_rc"),
+        F.nullif(fold_case(F.btrim(F.col("country"), F.lit(TRIM_CHARS))), F.lit("")).alias("_rc"),
         F.col("year").alias("_ry"),
         fold_case(F.col("flow")).alias("_rf"),
     )
     states = country_states(rows)
     cond = (
         (wanted["_rc"] == states["_country"])
-        & (wanted["_rc"] != "")
-        & (wanted["_ry"].isNull() | (wanted["_ry"] == states["_year"]))
-        & (wanted["_rf"].isNull() | (wanted["_rf"] == states["_flow"]))
+        & wanted["_ry"].eqNullSafe(states["_year"])
+        & wanted["_rf"].eqNullSafe(states["_flow"])
+        & (wanted["_ry"].isNull() == states["_any_year"])
+        & (wanted["_rf"].isNull() == states["_any_flow"])
     )
-    joined = wanted.join(states, cond, "left")
-    return joined.groupBy("request_id").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("transactions"),
-        F.min("_min").alias("min_price"),
-        F.max("_max").alias("max_price"),
-        F.try_divide(F.sum("_sum"), F.sum("_priced")).alias("avg_price"),
+    return wanted.join(states, cond, "left").select(
+        "request_id",
+        F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
+        "min_price",
+        "max_price",
+        "avg_price",
     )
 
 

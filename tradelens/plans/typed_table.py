@@ -15,6 +15,7 @@ from tradelens.operators.ordering import with_position
 from tradelens.plans import reports
 from tradelens.plans.tables import read_table, table_transactions
 from tradelens.sinks import text as text_sink
+from tradelens.sinks.files import checkpointed
 from tradelens.sources.records import duck_fold, duck_format
 
 
@@ -131,8 +132,11 @@ def approx_median_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount-range report with its 1-based position in (year, country) order."""
-    report = amount_range_by_year_country(spark, data_dir)
+    """The amount-range report with its 1-based position in (year, country) order.
+
+    Numbering reads the report twice, so the small aggregated report is stored first.
+    """
+    report = checkpointed(amount_range_by_year_country(spark, data_dir))
     return with_position(report, ["year", "country"])
 
 

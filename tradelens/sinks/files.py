@@ -7,9 +7,10 @@ staging folders created in the same call are removed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm(spark: SparkSession):
@@ -104,21 +105,31 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate tables, under the session's checkpoint folder.
+def ensure_checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which holds all intermediate results.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage that survives the loss
     of an executor. Only a local session without one gets a new folder in the
     machine's temporary space.
     """
     checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-    root = checkpoint.get() if checkpoint.isDefined() else spark.conf.get("spark.checkpoint.dir", None)
+    if checkpoint.isDefined():
+        return checkpoint.get()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
-        import tempfile
-
         root = tempfile.mkdtemp(prefix="tradelens-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the checkpoint folder, where its lineage ends."""
+    ensure_checkpoint_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for an intermediate table, under the session's checkpoint folder."""
+    return f"{ensure_checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

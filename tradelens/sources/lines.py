@@ -6,37 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Largest scan, in splits, that is spread over more tasks before parsing. Parsing is
-# CPU-bound, so a scan with fewer splits than the session has cores (a single row
-# group, one unsplittable gzip file) would leave most cores idle. Redistributing costs
-# a shuffle of at most this many splits (8 GB at the default split size); a large
-# input already has far more splits than cores and is never shuffled here.
-MAX_SPREAD_SPLITS = 64
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """``df`` redistributed over all cores when its scan yields only a few splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= cores or splits > MAX_SPREAD_SPLITS:
-        return df
-    return df.repartition(cores)
-
-
-def scan_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every text file under ``path`` as ``value``.
 
     Directories are searched recursively; gzip files are read by extension; LF, CRLF
-    and CR all end a line. Invalid UTF-8 becomes U+FFFD. With ``with_file`` the
-    file's path is kept as ``file_name`` for lineage.
+    and CR all end a line. Invalid UTF-8 becomes U+FFFD.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(path)
-    cols = [F.make_valid_utf8("value").alias("value")]
-    if with_file:
-        cols.insert(0, F.col("_metadata.file_path").alias("file_name"))
-    return spread_small_input(df.select(*cols))
+    return lines_of_table(spark.read.option("recursiveFileLookup", "true").text(path))
 
 
 def lines_of_table(table: DataFrame) -> DataFrame:
     """The ``value`` column of a stored line table, with invalid UTF-8 repaired."""
-    return spread_small_input(table.select(F.make_valid_utf8("value").alias("value")))
+    return table.select(F.make_valid_utf8("value").alias("value"))

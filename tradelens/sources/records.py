@@ -31,6 +31,7 @@ from tradelens.functions.text import (
     clean_field,
     clean_field_sql,
     drop_leading_bom_sql,
+    fold_case_sql,
     is_blank_sql,
     is_header_sql,
     sql_name,
@@ -97,19 +98,23 @@ def clean_fields(df: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
     return df.withColumns({c: clean_field(sql_name(c)) for c in columns})
 
 
-def drop_header_rows(df: DataFrame) -> DataFrame:
-    """Drop rows whose cleaned fields spell a header, at any position.
+def _with_header_fields(df: DataFrame) -> DataFrame:
+    """Add ``_h``, a struct of the six cleaned fields that the header test reads.
 
-    The six fields the test reads are first gathered into one struct behind a
-    one-element ``explode``. Without that barrier Catalyst would push the filter below
-    the cleaning and inline every cleaning expression into one very large filter
-    method, recomputing them; with it each field is cleaned once, in a projection,
-    and the filter compares plain values.
+    The struct sits behind a one-element ``explode``. Without that barrier Catalyst
+    would inline every cleaning expression into the test, recomputing each field for
+    every word it is compared with; with it each field is cleaned once.
     """
     pairs = ", ".join(f"{sql_string(c)}, {sql_name(c)}" for c in HEADER_WORDS)
-    tagged = df.select("*", F.expr(f"explode(array(named_struct({pairs})))").alias("_h"))
-    header = is_header_sql({c: f"_h.{sql_name(c)}" for c in HEADER_WORDS})
-    return tagged.where(F.expr("NOT " + header)).drop("_h")
+    return df.select("*", F.expr(f"explode(array(named_struct({pairs})))").alias("_h"))
+
+
+_IS_HEADER = is_header_sql({c: f"_h.{sql_name(c)}" for c in HEADER_WORDS})
+
+
+def drop_header_rows(df: DataFrame) -> DataFrame:
+    """Drop rows whose cleaned fields spell a header, at any position."""
+    return _with_header_fields(df).where(F.expr("NOT " + _IS_HEADER)).drop("_h")
 
 
 def type_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -163,19 +168,19 @@ def line_status(
         f"explode(array(named_struct('blank', {is_blank_sql(body)}, "
         f"'parts', split({body}, {_split_pattern(sep)}, -1))))"
     )
-    staged = lines.select(*keep, F.expr(line).alias("_line"))
-    ten = f"(size(_line.parts) = {len(FIELDS)})"
-    cleaned = {
-        name: f"CASE WHEN {ten} THEN {clean_field_sql(f'get(_line.parts, {i})')} END" for i, name in enumerate(FIELDS)
-    }
-    status = (
-        f"CASE WHEN _line.blank THEN {sql_string(REJECT_BLANK)} "
-        f"WHEN NOT {ten} THEN {sql_string(REJECT_FIELD_COUNT)} "
-        f"WHEN {is_header_sql(cleaned)} THEN {sql_string(REJECT_HEADER)} ELSE 'accepted' END"
+    ten = f"size(_line.parts) = {len(FIELDS)}"
+    cleaned = [
+        F.expr(f"CASE WHEN {ten} THEN {clean_field_sql(f'get(_line.parts, {i})')} END").alias(name)
+        for i, name in enumerate(FIELDS)
+    ]
+    fields = lines.select(*keep, F.expr(line).alias("_line")).select(
+        *keep, F.col("_line.blank").alias("_blank"), F.expr(ten).alias("_ten"), *cleaned
     )
-    return staged.select(
-        *keep, F.expr(status).alias("status"), *[F.expr(c).alias(n) for n, c in cleaned.items()]
+    status = (
+        f"CASE WHEN _blank THEN {sql_string(REJECT_BLANK)} WHEN NOT _ten THEN {sql_string(REJECT_FIELD_COUNT)} "
+        f"WHEN {_IS_HEADER} THEN {sql_string(REJECT_HEADER)} ELSE 'accepted' END"
     )
+    return _with_header_fields(fields).select(*keep, F.expr(status).alias("status"), *FIELDS)
 
 
 # The same loading rules stated as DuckDB SQL over a ``trade_lines`` view, used to
@@ -259,7 +264,7 @@ CLEANED_RECORDS_SQL = f"SELECT * FROM ({duck_cleaned_lines()}) WHERE NOT {DUCK_H
 
 def duck_fold(x: str) -> str:
     """DuckDB form of :func:`tradelens.functions.text.fold_case`."""
-    return f"lower(translate({x}, 'İı', 'ii'))"
+    return fold_case_sql(x)
 
 
 def duck_format(x: str, kind: str) -> str:

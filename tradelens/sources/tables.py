@@ -48,39 +48,35 @@ def read_published(spark: SparkSession, root: str, year: int | None = None) -> D
     if snapshot is None:
         raise FileNotFoundError(f"no published table under {root}")
     path = f"{root}/{snapshot.strip()}"
-    df = spark.read.parquet(path).select(*TRANSACTION_SCHEMA.fieldNames())
+    df = spark.read.schema(TRANSACTION_SCHEMA).parquet(path).select(*TRANSACTION_SCHEMA.fieldNames())
     if year is not None:
         df = df.where(F.col("year") == F.lit(year))
     return df
 
 
-# Most new files whose names are broadcast to every task when picking their lines;
-# a larger set is joined by shuffling instead. Names are short paths, so this bounds
-# the broadcast to a few tens of megabytes.
-MAX_BROADCAST_FILES = 200_000
+def _committed(spark: SparkSession, root: str, kind: str, schema: str) -> DataFrame:
+    """Rows of ``kind`` of every committed run.
 
-
-def _committed_runs(spark: SparkSession, root: str) -> list[str]:
-    return [n for n in files.list_names(spark, f"{root}/{_COMMITS}") if not n.endswith(".tmp")]
+    Runs are partitions of one table, joined with the commit markers, so the plan stays
+    the same however many runs there have been.
+    """
+    commits = f"{root}/{_COMMITS}"
+    if not files.path_exists(spark, commits):
+        return spark.createDataFrame([], schema)
+    markers = spark.read.text(commits).where(~F.col("_metadata.file_name").endswith(".tmp"))
+    rows = spark.read.schema(f"{schema}, run string").parquet(f"{root}/{kind}")
+    return rows.join(markers.select(F.trim("value").alias("run")), "run", "left_semi").drop("run")
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every committed run of an incrementally fed table."""
-    runs = _committed_runs(spark, root)
-    schema = "file_name string, line_no bigint, " + ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTION_SCHEMA.fields
-    )
-    if not runs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/data/run={r}" for r in runs])
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTION_SCHEMA.fields)
+    return _committed(spark, root, "data", f"file_name string, line_no bigint, {fields}")
 
 
 def ingested_files(spark: SparkSession, root: str) -> DataFrame:
     """Names of the files taken by committed runs, one row each (the run manifests)."""
-    runs = _committed_runs(spark, root)
-    if not runs:
-        return spark.createDataFrame([], "file_name string")
-    return spark.read.schema("file_name string").parquet(*[f"{root}/files/run={r}" for r in runs])
+    return _committed(spark, root, "files", "file_name string")
 
 
 def ingest_new_files(lines: DataFrame, root: str) -> int:
@@ -90,9 +86,8 @@ def ingest_new_files(lines: DataFrame, root: str) -> int:
     first: the distinct names of the landed lines (combined before the shuffle, so one
     row per file and task) are anti-joined with the manifests of committed runs, and
     the new names are written as this run's manifest. Only then are lines read, with
-    a semi join against that manifest: broadcast when it holds at most
-    ``MAX_BROADCAST_FILES`` names (the usual incremental case, no shuffle of lines),
-    shuffled otherwise. The rows go to a new run folder, and the run becomes visible
+    a semi join against that manifest, for which the planner goes by the manifest's size:
+    a few new names (the usual incremental case) are sent to every task. The rows go to a new run folder, and the run becomes visible
     only when its commit marker is written; a run stopped before that is ignored and
     its files are taken again next time. Returns the number of files taken.
     """
@@ -106,8 +101,7 @@ def ingest_new_files(lines: DataFrame, root: str) -> int:
     if new_files == 0:
         files.remove_own_folder(spark, run_files)
         return 0
-    picked = F.broadcast(manifest) if new_files <= MAX_BROADCAST_FILES else manifest
-    new_lines = lines.join(picked, on="file_name", how="left_semi")
+    new_lines = lines.join(manifest, on="file_name", how="left_semi")
     rows = load_transactions(new_lines, keep=("file_name", "line_no"))
     rows.write.parquet(f"{root}/data/run={run}")
     files.make_dirs(spark, f"{root}/{_COMMITS}")

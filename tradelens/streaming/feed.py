@@ -30,7 +30,7 @@ from tradelens.plans import reports
 from tradelens.plans.batch import audit_rows, leak_counts, warn_on_leaks, write_report_files
 from tradelens.plans.reports import REPORTS, ReportParams
 from tradelens.sinks import files
-from tradelens.sources.records import duck_load_transactions, line_status, load_transactions
+from tradelens.sources.records import duck_load_transactions, line_status, load_transactions, type_fields
 
 LINE_SCHEMA = "file_name string, line_no bigint, extracted_at timestamp, value string"
 
@@ -43,13 +43,22 @@ _COMMITS = "_commits"
 # run honours the limit too) instead of one batch holding every file.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
+# The file source skips files much older than the newest one it has seen (seven days unless
+# told otherwise). Deliveries may come at any delay, so no file is ever too old; the
+# checkpoint keeps the path of each file taken.
+MAX_FILE_AGE = "36500d"
+
 
 def stream_lines(
     spark: SparkSession, landing: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
     """A stream of landed lines; each file is read once, in arrival order, at most
     ``max_files_per_trigger`` files per micro-batch."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (
+        spark.readStream.schema(LINE_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     return reader.parquet(landing).withColumn("value", F.make_valid_utf8("value"))
 
 
@@ -116,16 +125,16 @@ def quarantine_writer(accepted: str, quarantine: str) -> Callable[[DataFrame, in
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = f"attempt-{batch_id}-{uuid.uuid4().hex}"
+        attempt = f"{batch_id}-{uuid.uuid4().hex}"
         status = line_status(batch, keep=("file_name", "line_no", "value")).persist()
         try:
             ok = status.where(F.col("status") == "accepted")
-            typed = load_transactions(ok.select("file_name", "line_no", "value"), keep=("file_name", "line_no"))
-            typed.write.parquet(f"{accepted}/{attempt}")
+            typed = type_fields(ok, keep=("file_name", "line_no"))
+            typed.write.parquet(f"{accepted}/attempt={attempt}")
             bad = status.where(F.col("status") != "accepted").select(
                 "file_name", "line_no", "value", F.col("status").alias("reason")
             )
-            bad.write.parquet(f"{quarantine}/{attempt}")
+            bad.write.parquet(f"{quarantine}/attempt={attempt}")
         finally:
             status.unpersist()
         spark = batch.sparkSession
@@ -147,19 +156,16 @@ def quarantine_lines(
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The committed attempt of every batch of a table written by :func:`quarantine_lines`.
 
-    The commit markers (one small file per batch) are read with one text scan rather
-    than opened one by one, so a long-running stream with many batches stays cheap to
-    read; only the attempt names, one per batch, reach the driver.
+    Attempts are partitions of one table, joined with the commit markers (one small file
+    per batch), so the plan and the driver's work don't grow with the batches written.
     """
     commits = f"{table}/{_COMMITS}"
     if not files.path_exists(spark, commits):
         return spark.createDataFrame([], schema)
     markers = spark.read.text(commits).where(~F.col("_metadata.file_name").endswith(".tmp"))
-    attempts = sorted({r.value.strip() for r in markers.select("value").collect()})
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    paths = [f"{table}/{a}" for a in attempts]
-    return spark.read.schema(schema).parquet(*paths).select(*[c.split()[0] for c in schema.split(", ")])
+    committed = markers.select(F.trim("value").alias("attempt"))
+    rows = spark.read.schema(f"{schema}, attempt string").parquet(table)
+    return rows.join(committed, "attempt", "left_semi").drop("attempt")
 
 
 def report_stream(
