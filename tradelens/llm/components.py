@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.sinks.files import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its component's smallest node, for the nodes of ``links`` (a, b).
@@ -26,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             small.where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
             .union(small.select("a", F.col("root").alias("b")))
             .distinct()
-            .checkpoint()
+            .transform(checkpointed)
         )
         now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.expressions import whole_text
 from tradelens.plans.tables import read_table
+from tradelens.sinks.files import checkpointed
 
 # Places in an epoch's order are 63-bit hashes; three digits of 8 bits leave a few rows at most.
 _PLACE_BITS, _DIGIT_BITS, _DIGITS = 63, 8, 3
@@ -118,7 +119,7 @@ def _prefix_ends(places: DataFrame, plan: DataFrame, levels: Sequence[str]) -> D
             .groupBy(*levels)
             .agg(F.min_by(F.struct((F.col("rest") - F.col("upto") + F.col("tokens")).alias("rest"), "prefix"), "prefix").alias("b"))
             .select(*levels, "b.rest", "b.prefix")
-            .checkpoint()
+            .transform(checkpointed)
         )
     shift = _PLACE_BITS - _DIGITS * _DIGIT_BITS
     last = _join_null_safe(places, bounds, levels).where(F.shiftright("place", shift) == F.col("prefix"))
@@ -157,8 +158,8 @@ def mix_sources(
         approximate_tokens(text).alias("n_tokens"),
         F.xxhash64(F.lit(seed), F.col(id_col), text).alias("order"),
     )
-    counted = rows.select(*names, F.col("n_tokens").alias("tokens"), "order").checkpoint()
-    leaves = counted.groupBy(*names).agg(F.sum("tokens").alias("tokens")).checkpoint()
+    counted = rows.select(*names, F.col("n_tokens").alias("tokens"), "order").transform(checkpointed)
+    leaves = counted.groupBy(*names).agg(F.sum("tokens").alias("tokens")).transform(checkpointed)
     totals = leaves.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).first()
 
     budget = totals["tokens"] if budget_tokens is None else budget_tokens
@@ -169,7 +170,7 @@ def mix_sources(
         .withColumn("budget", F.floor(F.col("budget") + 0.001))
         .withColumn("epochs", F.coalesce(epochs, F.lit(0)))
         .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     small = totals["n"] <= MAX_BROADCAST_LEAVES
     send = F.broadcast if small else (lambda df: df)
@@ -177,7 +178,7 @@ def mix_sources(
         *names, "tokens", _place(F.col("order"), F.col("epochs")).alias("place")
     )
     ends = _prefix_ends(places, plan, names)
-    plan = _join_null_safe(plan.select(*names, "epochs", "rest"), ends, names, "left").checkpoint()
+    plan = _join_null_safe(plan.select(*names, "epochs", "rest"), ends, names, "left").transform(checkpointed)
 
     in_prefix = (F.col("rest") > 0) & (_place(F.col("order"), F.col("epochs")) <= F.col("last_place"))
     taken = F.col("epochs") + F.when(in_prefix, 1).otherwise(0)

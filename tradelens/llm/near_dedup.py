@@ -25,6 +25,7 @@ from tradelens.llm.bpe import text_batches
 from tradelens.llm.components import connected_components
 from tradelens.llm.suffix_dedup import SEGMENT, SpanHashes
 from tradelens.plans.tables import read_table
+from tradelens.sinks.files import checkpointed
 
 SHINGLE_WORDS = 5
 # 25 bands of 5 coordinates find a pair of similarity 0.8 with a probability of 0.99995.
@@ -150,11 +151,11 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", threshold: f
     texts = docs.select(text_node(text_col).alias("node"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     bands = texts.mapInArrow(_bands, "node long, band long")
     shared = bands.groupBy("band").agg((F.min("node") != F.max("node")).alias("several")).where("several")
-    buckets = bands.join(shared.select("band"), "band").distinct().checkpoint()
+    buckets = bands.join(shared.select("band"), "band").distinct().transform(checkpointed)
     near_others = buckets.select("node").distinct()
     shingles = (
         texts.join(near_others, "node", "left_semi").mapInArrow(_shingles, "node long, shingles binary")
-        .dropDuplicates(["node"]).checkpoint()
+        .dropDuplicates(["node"]).transform(checkpointed)
     )
 
     links = None
@@ -177,13 +178,13 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", threshold: f
             .join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
             .select("a", "b", "of_a", "of_b")
             .mapInArrow(_similar(threshold), "a long, b long")
-            .checkpoint()
+            .transform(checkpointed)
         )
         if turn > 0 and found.isEmpty():
             break
         links = found if links is None else links.union(found)
         joined = connected_components(links)
-        classes = near_others.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")).checkpoint()
+        classes = near_others.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")).transform(checkpointed)
         turn += 1
     return classes
 
@@ -215,6 +216,6 @@ def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of ``documents`` with its class of near-duplicates, named by the smallest doc_id in it."""
-    members = class_members(read_table(spark, data_dir, "documents")).checkpoint()
+    members = class_members(read_table(spark, data_dir, "documents")).transform(checkpointed)
     names = members.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return members.join(names, "class").select(F.col("id").alias("doc_id"), "class_id", "class_size")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.expressions import let, white_space_words, whole_text
 from tradelens.plans.tables import read_table
+from tradelens.sinks.files import checkpointed
 
 COUNTS = (
     "n_words",
@@ -151,7 +152,7 @@ def fit_accuracies(
     outcome of ``smoothing`` times as many extra votes as there are rows, and stay at one half
     or above, so no rule's votes are turned round. Without rows they stay at ``start``.
     """
-    patterns = votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).coalesce(1).checkpoint()
+    patterns = votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).coalesce(1).transform(checkpointed)
     columns = [F.col(name) for name in names]
     accuracies = [start] * len(names)
     for _ in range(max_rounds):
@@ -193,7 +194,7 @@ def score_quality(
     """
     kept_columns = [docs[f"`{c}`"] for c in keep if c != "quality"]
     # One pass over the texts: later steps read the counts from the checkpoint.
-    counted = docs.select(*kept_columns, text_counts(whole_text(text_col)).alias("quality")).checkpoint()
+    counted = docs.select(*kept_columns, text_counts(whole_text(text_col)).alias("quality")).transform(checkpointed)
     votes = [F.when(_on_counts(r.bad), -1).when(_on_counts(r.good), 1).otherwise(0) for r in rules]
     names = [r.name for r in rules]
     accuracies = fit_accuracies(counted.select(*(v.alias(name) for v, name in zip(votes, names))), names)

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from tradelens.llm.bpe import text_batches, with_fields
 from tradelens.plans.tables import read_table
+from tradelens.sinks.files import checkpointed
 
 # Window starts handled at once in a long text, and the bits that hold a position among them.
 SEGMENT, POSITION_BITS = 1 << 20, 21
@@ -216,7 +217,7 @@ def remove_repeated_text(
     shared = suffixes.groupBy("inner").agg(
         F.count(F.lit(1)).alias("n_ranges"), (F.min("outer") == F.max("outer")).alias("same")
     )
-    grouped = suffixes.join(shared.where("n_ranges > 1").select("inner", "same"), "inner").checkpoint()
+    grouped = suffixes.join(shared.where("n_ranges > 1").select("inner", "same"), "inner").transform(checkpointed)
     here = F.struct("_id", "_mark", "first")
     whole = grouped.where("NOT same").groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("copies"), F.min(here).alias("one"))
     repeated = F.col("same") | (F.col("copies") > 1)
@@ -228,7 +229,7 @@ def remove_repeated_text(
         .where("range.repeated OR range.open")
         .groupBy("_id", "_mark")
         .agg(F.collect_set("range").alias("ranges"))
-        .checkpoint()
+        .transform(checkpointed)
     )
 
     # Both uses of this join share one shuffle of the texts.

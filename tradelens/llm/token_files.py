@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tradelens.llm.bpe import WordMemory, id_lists, read_tokenizer, text_batches
 from tradelens.plans.tables import read_table
-from tradelens.sinks.files import scratch_folder
+from tradelens.sinks.files import checkpointed, scratch_folder
 
 FILE_SCHEMA = "position long, doc_id long, ids array<int>"
 # Lower bits of a position count the rows of one file; the upper ones number the files.
@@ -105,7 +105,7 @@ def token_offsets(stored: DataFrame) -> DataFrame:
                 names=schema.names,
             )
 
-    counted = stored.mapInArrow(summarise, schema).withColumn("file", F.shiftright("position", _FILE_BITS)).checkpoint()
+    counted = stored.mapInArrow(summarise, schema).withColumn("file", F.shiftright("position", _FILE_BITS)).transform(checkpointed)
     before = W.orderBy("file").rowsBetween(W.unboundedPreceding, -1)
     files = counted.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("files_before"))

@@ -19,6 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tradelens.plans.tables import read_table
+from tradelens.sinks.files import checkpointed
 
 # Below any score, so that a query without k results yet accepts every vector.
 NO_SCORE = np.iinfo(np.int64).min
@@ -158,7 +159,7 @@ def top_k_inner_product(
     def search(asked: DataFrame) -> DataFrame:
         return sharded.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_searcher(k, leaf_rows), HITS)
 
-    home = search(queries.withColumn("shard", F.col("home")).withColumn("floor", F.lit(int(NO_SCORE)))).checkpoint()
+    home = search(queries.withColumn("shard", F.col("home")).withColumn("floor", F.lit(int(NO_SCORE)))).transform(checkpointed)
     kth = home.groupBy("query_id").agg(
         F.when(F.count("score") >= k, F.min("score")).otherwise(F.lit(int(NO_SCORE))).alias("found")
     )
