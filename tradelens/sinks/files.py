@@ -7,6 +7,7 @@ staging folders created in the same call are removed.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -130,6 +131,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that nothing refers to any more.
+
+    It does so when the driver collects garbage, which may be long after a job with
+    several large passes has filled the executors' disks.
+    """
+    gc.collect()
+    _jvm(spark).System.gc()
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for an intermediate table, under the session's checkpoint folder."""
     return f"{ensure_checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
