@@ -10,8 +10,8 @@ to the finest, and a group that a pass leaves with one suffix drops out:
 2. Ranges that share the anchor but not the whole range (where a repeated passage begins or ends)
    are sorted window by window through all ``length`` bytes.
 
-The groups that remain are exactly the repeated windows. Digits are 64-bit hashes of their bytes,
-and two windows only count as equal when both passes' digits agree.
+The groups that remain are exactly the repeated windows. Digits are hashes of their bytes, and two
+windows only count as equal when the digits of both passes agree, 96 bits in all.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tradelens.llm.bpe import text_batches, with_fields
 from tradelens.plans.tables import read_table
-from tradelens.sinks.files import checkpointed
+from tradelens.sinks.files import checkpointed, release_finished_shuffles
 
 # Window starts handled at once in a long text, and the bits that hold a position among them.
 SEGMENT, POSITION_BITS = 1 << 20, 21
@@ -214,23 +214,23 @@ def remove_repeated_text(
     ranges, schema = _ranges_table(length)
     suffixes = rows.select("_id", "_mark", text.alias("text")).mapInArrow(ranges, schema)
 
-    shared = suffixes.groupBy("inner").agg(
-        F.count(F.lit(1)).alias("n_ranges"), (F.min("outer") == F.max("outer")).alias("same")
-    )
-    grouped = suffixes.join(shared.where("n_ranges > 1").select("inner", "same"), "inner").transform(checkpointed)
+    shared = suffixes.groupBy("inner").agg(F.count(F.lit(1)).alias("n_ranges")).where("n_ranges > 1").select("inner")
+    grouped = suffixes.join(shared, "inner").transform(checkpointed)
     here = F.struct("_id", "_mark", "first")
-    whole = grouped.where("NOT same").groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("copies"), F.min(here).alias("one"))
-    repeated = F.col("same") | (F.col("copies") > 1)
+    whole = grouped.groupBy("inner", "outer").agg(F.count(F.lit(1)).alias("copies"), F.min(here).alias("one"))
+    variants = whole.groupBy("inner").agg(F.count(F.lit(1)).alias("variants"))
     # Of ranges that repeat as a whole, one stands for all in the comparison with the others.
-    is_open = ~F.col("same") & (F.col("one") == here)
     by_text = (
-        grouped.join(whole, ["inner", "outer"], "left")
-        .select("_id", "_mark", F.struct("first", "n", "inner", repeated.alias("repeated"), F.coalesce(is_open, F.lit(False)).alias("open")).alias("range"))
-        .where("range.repeated OR range.open")
+        grouped.join(whole, ["inner", "outer"])
+        .join(variants, "inner")
+        .withColumn("repeated", F.col("copies") > 1)
+        .withColumn("open", (F.col("variants") > 1) & (F.col("one") == here))
+        .where("repeated OR open")
         .groupBy("_id", "_mark")
-        .agg(F.collect_set("range").alias("ranges"))
+        .agg(F.collect_set(F.struct("first", "n", "inner", "repeated", "open")).alias("ranges"))
         .transform(checkpointed)
     )
+    release_finished_shuffles(docs.sparkSession)
 
     # Both uses of this join share one shuffle of the texts.
     with_ranges = rows.drop("ranges", "starts").join(by_text, ["_id", "_mark"], "left")
