@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         smallest = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(smallest, "a")
         stars = (

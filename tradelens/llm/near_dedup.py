@@ -7,9 +7,9 @@ documents agree in a coordinate with the probability of their weighted Jaccard s
 the first few darts per document are ever looked at, however long the signature.
 
 Documents that agree in a whole band of coordinates are candidates. In each bucket of a band, all
-members are compared with one leader, never with each other, and links are confirmed by the exact
-similarity of the word shingles. Members that did not join their leader's class meet new leaders
-until a round finds no link.
+members are compared with a leader, never all with each other, and links are confirmed by the exact
+similarity of the word shingles. Where a bucket's members did not all join one class, they meet new
+leaders, until a turn finds no link.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from tradelens.sinks.files import checkpointed
 SHINGLE_WORDS = 5
 # 25 bands of 5 coordinates find a pair of similarity 0.8 with a probability of 0.99995.
 BANDS, BAND_ROWS = 25, 5
+# Leaders drawn at once from a bucket whose members did not all join one class.
+NEW_LEADERS = 8
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -158,35 +160,54 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", threshold: f
         .dropDuplicates(["node"]).transform(checkpointed)
     )
 
-    links = None
     classes = near_others.select("node", F.col("node").alias("component"))
     turn = 0
     while True:
-        here = buckets.join(classes, "node")
-        # Turns 0 and 1 have the same leaders, later ones a new one per bucket each time.
-        order = F.xxhash64("node", F.lit(max(turn, 1)))
-        leaders = here.groupBy("band").agg(F.min_by(F.struct("node", "component"), order).alias("leader"))
-        pairs = (
-            here.join(leaders, "band").where(F.col("component") != F.col("leader.component"))
-            .groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-        )
-        if turn == 0:  # most texts join a class by the leader they meet most often
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-        found = (
-            pairs.select("a", "b")
-            .join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .select("a", "b", "of_a", "of_b")
-            .mapInArrow(_similar(threshold), "a long, b long")
+        found = _similar_pairs(_leader_pairs(buckets, classes, turn), shingles, threshold)
+        if turn and found.isEmpty():
+            return classes
+        # Links join whole classes, so each turn works on a graph of the classes so far.
+        of_a, of_b = (classes.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+        between = found.join(of_a, "a").join(of_b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+        joined = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        classes = (
+            classes.join(joined, "component", "left")
+            .select("node", F.coalesce("into", "component").alias("component"))
             .transform(checkpointed)
         )
-        if turn > 0 and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        joined = connected_components(links)
-        classes = near_others.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")).transform(checkpointed)
         turn += 1
-    return classes
+
+
+def _leader_pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Members of each bucket with leaders of other classes, as distinct pairs (a, b).
+
+    The first turn has one leader per bucket, the same one in most buckets of a class. Later
+    turns draw several new ones from each bucket that still holds more than one class.
+    """
+    members = buckets.join(classes, "node")
+    mixed = members.groupBy("band").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+    draws = F.array(*(F.lit(turn * NEW_LEADERS + i) for i in range(NEW_LEADERS if turn else 1)))
+    here = members.join(mixed.select("band"), "band").withColumn("draw", F.explode(draws))
+    leaders = here.groupBy("band", "draw").agg(
+        F.min(F.struct(F.xxhash64("node", "draw"), "node", F.col("component").alias("its"))).alias("leader")
+    )
+    return (
+        here.join(leaders, ["band", "draw"])
+        .where(F.col("component") != F.col("leader.its"))
+        .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
+        .distinct()
+    )
+
+
+def _similar_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose shingle sets reach the similarity."""
+    return (
+        pairs.join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .select("a", "b", "of_a", "of_b")
+        .mapInArrow(_similar(threshold), "a long, b long")
+        .transform(checkpointed)
+    )
 
 
 def text_node(text_col: str = "text") -> Column:
