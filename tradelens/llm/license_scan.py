@@ -115,12 +115,13 @@ def scan_licenses(
     template's word runs that match. Exact templates need all of them in a row; for the others
     diagonals at most ``max_shift`` apart are merged, and the span must match ``min_share`` of
     the template and be at most half as long again. Templates have at least three words. A
-    NULL text counts as empty and has nothing; repeated rows each get their own row.
+    NULL text counts as empty and has nothing; repeated rows each get their own row. Columns
+    ``n_words`` and ``found`` replace those of the same name in ``keep``.
     """
     grams = F.broadcast(_template_grams(docs.sparkSession, templates))
     in_text = docs.select(
         F.monotonically_increasing_id().alias("row"),
-        F.struct(*(docs[f"`{c}`"] for c in keep)).alias("kept"),
+        F.struct(*(docs[f"`{c}`"] for c in keep if c not in ("n_words", "found"))).alias("kept"),
         let(
             license_words(whole_text(text_col)),
             lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _word_grams(w).alias("grams")),

@@ -128,7 +128,7 @@ def _windows_table(length: int, text_col: str):
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, text_col):
-            for i, (text, ranges) in enumerate(zip(texts, batch["ranges"].to_pylist())):
+            for i, (text, ranges) in enumerate(zip(texts, batch["_ranges"].to_pylist())):
                 asked = sorted((r["first"], r["n"], r["repeated"], r["inner"]) for r in ranges or () if r["open"])
                 data = text.encode() if asked else b""
                 for begin in range(0, len(data), SEGMENT):
@@ -170,7 +170,7 @@ def _without_repeats(length: int, text_col: str, schema: T.StructType, kept: lis
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, text_col):
             rest, removed, spans, sizes = [], [], [], []
-            for text, ranges, starts in zip(texts, batch["ranges"].to_pylist(), batch["starts"].to_pylist()):
+            for text, ranges, starts in zip(texts, batch["_ranges"].to_pylist(), batch["_starts"].to_pylist()):
                 data = text.encode()
                 found = [(r["first"], r["n"]) for r in ranges or () if r["repeated"]] + [(s, 1) for s in starts or ()]
                 if found:
@@ -206,7 +206,8 @@ def remove_repeated_text(
     Windows lie within one text, as UTF-8; elsewhere is any other place in any row, the same text
     included, so of repeated rows none keeps a window. All windows are judged on the input. A NULL
     text counts as empty. With ``whole_characters`` the other bytes of a character that a removed run
-    touches go too, so that ``kept`` is always text. Existing columns of these names are replaced; names must be unique.
+    touches go too, so that ``kept`` is always text. Existing columns of these names are replaced; names must be unique
+    and must not be ``_id``, ``_mark``, ``_ranges`` or ``_starts``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Identifies a row by its text, whatever columns it has; equal texts have equal results.
@@ -227,18 +228,18 @@ def remove_repeated_text(
         .withColumn("open", (F.col("variants") > 1) & (F.col("one") == here))
         .where("repeated OR open")
         .groupBy("_id", "_mark")
-        .agg(F.collect_set(F.struct("first", "n", "inner", "repeated", "open")).alias("ranges"))
+        .agg(F.collect_set(F.struct("first", "n", "inner", "repeated", "open")).alias("_ranges"))
         .transform(checkpointed)
     )
     release_finished_shuffles(docs.sparkSession)
 
     # Both uses of this join share one shuffle of the texts.
-    with_ranges = rows.drop("ranges", "starts").join(by_text, ["_id", "_mark"], "left")
+    with_ranges = rows.join(by_text, ["_id", "_mark"], "left")
     asked, schema = _windows_table(length, text_col)
     windows = with_ranges.mapInArrow(asked, schema)
     twice = windows.groupBy("digit", "anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digit", "anchor")
     starts = (
-        windows.where("NOT known").join(twice, ["digit", "anchor"]).groupBy("_id", "_mark").agg(F.collect_set("start").alias("starts"))
+        windows.where("NOT known").join(twice, ["digit", "anchor"]).groupBy("_id", "_mark").agg(F.collect_set("start").alias("_starts"))
     )
     new = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())]
     schema = with_fields(docs, *new)
