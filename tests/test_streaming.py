@@ -3,6 +3,8 @@ late files count, and final results equal the batch answers."""
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import datetime
 
 import pytest
@@ -71,6 +73,18 @@ def test_late_files_count_toward_their_extract_day(spark, landing):
     assert got == {"2017-05-02": 2, "2017-05-10": 1, "2017-05-11": 2}
 
 
+def test_a_file_much_older_than_those_taken_still_counts(spark, landing):
+    folder, out, chk = landing / "landing", str(landing / "out"), str(landing / "chk")
+    for age_days, wave in zip((0, 40), WAVES):
+        before = set(folder.glob("*.parquet")) if folder.exists() else set()
+        spark.createDataFrame(wave, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
+        for path in set(folder.glob("*.parquet")) - before:
+            landed = time.time() - age_days * 86400
+            os.utime(path, (landed, landed))
+        feed.run_to_end(feed.report_stream(feed.stream_lines(spark, str(folder)), "transactions_by_year", out, chk))
+    assert rows_of(feed.read_snapshot(spark, out)) == [(2015, 1), (2016, 2)]
+
+
 def test_quarantine_stream_equals_batch(spark, landing):
     accepted, quarantine, chk = (str(landing / n) for n in ("accepted", "quarantine", "chk"))
     all_lines = _run_waves(spark, landing, lambda lines: feed.quarantine_lines(lines, accepted, quarantine, chk))
