@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,21 @@ class LibraryTokenizer(WordMemory):
         self._tokenizer.no_padding()
         self.special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
 
+        decoded = (self._tokenizer.decode([i], skip_special_tokens=False) for i in range(self._tokenizer.get_vocab_size()))
+        self._starts_word = np.array([text.startswith(" ") for text in decoded])
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.array([len(x) for x in ids], np.int64), np.array([i for x in ids for i in x], np.int64)
+        # Words of a space and letters split in a row as they do alone, and the space tells where each
+        # begins; one call for all of them costs half as much as one result per word.
+        joined = np.fromiter((w[0] == " " and w[1:].isalpha() for w in words), bool, len(words))
+        row = np.array(self._tokenizer.encode("".join(compress(words, joined)), add_special_tokens=False).ids, np.int64)
+        alone = [e.ids for e in self._tokenizer.encode_batch_fast(list(compress(words, ~joined)), add_special_tokens=False)]
+        counts = np.empty(len(words), np.int64)
+        counts[joined] = np.diff(np.flatnonzero(self._starts_word[row]), append=len(row))
+        counts[~joined] = [len(x) for x in alone]
+        ids = np.concatenate([row, np.array([i for x in alone for i in x], np.int64)])
+        owner = np.concatenate([np.repeat(np.flatnonzero(mask), counts[mask]) for mask in (joined, ~joined)])
+        return counts, ids[np.argsort(owner, kind="stable")]
 
 
 @lru_cache(maxsize=1)
