@@ -23,19 +23,28 @@ def country_states(rows: DataFrame) -> DataFrame:
     ``_any_year`` and ``_any_flow`` tell the totals over all years or flows from the rows
     of one year or flow, so every request finds its answer in a single row.
     """
-    keyed = rows.select(
-        fold_case(F.col("country")).alias("_country"), F.col("year").alias("_year"),
-        fold_case(F.col("flow")).alias("_flow"), "price",
+    price = F.col("price")
+    # Rows are combined per year and flow first, so the totals add up few partial results.
+    parts = rows.groupBy(
+        fold_case(F.col("country")).alias("_country"),
+        F.col("year").alias("_year"),
+        fold_case(F.col("flow")).alias("_flow"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(price).alias("priced"),
+        F.sum(price).alias("total"),
+        F.min(price).alias("low"),
+        F.max(price).alias("high"),
     )
     country, year, flow = F.col("_country"), F.col("_year"), F.col("_flow")
     sets = [[country, year, flow], [country, year], [country, flow], [country]]
-    return keyed.groupingSets(sets, country, year, flow).agg(
+    return parts.groupingSets(sets, country, year, flow).agg(
         (F.grouping("_year") == 1).alias("_any_year"),
         (F.grouping("_flow") == 1).alias("_any_flow"),
-        F.count(F.lit(1)).alias("transactions"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.avg("price").alias("avg_price"),
+        F.sum("n").alias("transactions"),
+        F.min("low").alias("min_price"),
+        F.max("high").alias("max_price"),
+        F.try_divide(F.sum("total"), F.sum("priced")).alias("avg_price"),
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,8 +138,11 @@ def release_finished_shuffles(spark: SparkSession) -> None:
     It does so when the driver collects garbage, which may be long after a job with
     several large passes has filled the executors' disks.
     """
-    gc.collect()
-    _jvm(spark).System.gc()
+    # Python's references go first; the second round finds what they held on the JVM's side.
+    for _ in range(2):
+        gc.collect()
+        _jvm(spark).System.gc()
+        time.sleep(0.5)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
