@@ -151,7 +151,8 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", threshold: f
     the connected components of the links. Texts without words are near nothing.
     """
     texts = docs.select(text_node(text_col).alias("node"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    bands = texts.mapInArrow(_bands, "node long, band long")
+    # Stored, as signatures cost more than all that follows.
+    bands = texts.mapInArrow(_bands, "node long, band long").transform(checkpointed)
     shared = bands.groupBy("band").agg((F.min("node") != F.max("node")).alias("several")).where("several")
     buckets = bands.join(shared.select("band"), "band").distinct().transform(checkpointed)
     near_others = buckets.select("node").distinct()
