@@ -60,14 +60,14 @@ RULES = (
 )
 
 
-def posterior_good(votes: Sequence[Column], accuracies: Sequence[float]) -> Column:
-    """Probability that a row is good, from votes (1, -1 or 0) and the chance that each is right.
+def posterior_good(votes: Column, accuracies: Sequence[float]) -> Column:
+    """Probability that a row is good, from its array of votes (1, -1 or 0) and the chance that each is right.
 
     Good and bad are even before any vote, so a row on which every rule abstains gets 0.5.
     """
-    odds = F.lit(0.0)
-    for vote, accuracy in zip(votes, accuracies, strict=True):
-        odds = odds + vote * F.lit(math.log(accuracy / (1 - accuracy)))
+    # The weights are one array value, so every round runs the same compiled code.
+    weights = F.lit([math.log(a / (1 - a)) for a in accuracies])
+    odds = F.aggregate(F.zip_with(votes, weights, lambda v, w: v * w), F.lit(0.0), lambda total, x: total + x)
     return 1 / (1 + F.exp(-odds))
 
 
@@ -139,24 +139,24 @@ def text_counts(text: Column) -> Column:
 
 def fit_accuracies(
     votes: DataFrame,
-    names: Sequence[str],
+    n_rules: int,
     start: float = 0.8,
     smoothing: float = 0.01,
     max_rounds: int = 50,
     tolerance: float = 1e-3,
 ) -> list[float]:
-    """How often each rule is right when it votes, from the vote columns ``names`` of all rows.
+    """How often each rule is right when it votes, from the column ``votes`` of all rows.
 
     Expectation-maximisation: the accuracies give every combination of votes a posterior, and
     the posteriors give new accuracies. They begin at ``start``, which also counts as the
     outcome of ``smoothing`` times as many extra votes as there are rows, and stay at one half
     or above, so no rule's votes are turned round. Without rows they stay at ``start``.
     """
-    patterns = votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).coalesce(1).transform(checkpointed)
-    columns = [F.col(name) for name in names]
-    accuracies = [start] * len(names)
+    patterns = votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).coalesce(1).transform(checkpointed)
+    columns = [F.get("votes", F.lit(i)) for i in range(n_rules)]
+    accuracies = [start] * n_rules
     for _ in range(max_rounds):
-        good = posterior_good(columns, accuracies)
+        good = posterior_good(F.col("votes"), accuracies)
         right = [F.when(v == 1, good).when(v == -1, 1 - good).otherwise(0.0) for v in columns]
         sums = patterns.agg(
             F.sum("n").alias("n"),
@@ -195,9 +195,8 @@ def score_quality(
     kept_columns = [docs[f"`{c}`"] for c in keep if c != "quality"]
     # One pass over the texts: later steps read the counts from the checkpoint.
     counted = docs.select(*kept_columns, text_counts(whole_text(text_col)).alias("quality")).transform(checkpointed)
-    votes = [F.when(_on_counts(r.bad), -1).when(_on_counts(r.good), 1).otherwise(0) for r in rules]
-    names = [r.name for r in rules]
-    accuracies = fit_accuracies(counted.select(*(v.alias(name) for v, name in zip(votes, names))), names)
+    votes = F.array(*(F.when(_on_counts(r.bad), -1).when(_on_counts(r.good), 1).otherwise(0) for r in rules))
+    accuracies = fit_accuracies(counted.select(votes.alias("votes")), len(rules))
 
     n = F.col("quality.n_words")
     base_failed = (n < min_words) | (F.col("quality.n_repeat_words") > max_repeat_share * n)
