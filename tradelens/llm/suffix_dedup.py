@@ -233,14 +233,20 @@ def remove_repeated_text(
     )
     release_finished_shuffles(docs.sparkSession)
 
-    # Both uses of this join share one shuffle of the texts.
     with_ranges = rows.join(by_text, ["_id", "_mark"], "left")
     asked, schema = _windows_table(length, text_col)
     windows = with_ranges.mapInArrow(asked, schema)
     twice = windows.groupBy("digit", "anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digit", "anchor")
     starts = (
-        windows.where("NOT known").join(twice, ["digit", "anchor"]).groupBy("_id", "_mark").agg(F.collect_set("start").alias("_starts"))
+        windows.where("NOT known")
+        .join(twice, ["digit", "anchor"])
+        .groupBy("_id", "_mark")
+        .agg(F.collect_set("start").alias("_starts"))
+        .transform(checkpointed)
     )
+    # The texts are shuffled again for the result; what the windows took need not stay until then.
+    release_finished_shuffles(docs.sparkSession)
+
     new = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())]
     schema = with_fields(docs, *new)
     kept = [f.name for f in schema][: -len(new)]
