@@ -35,6 +35,19 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert keep_one_per_class(docs.where("false")).count() == 0
 
 
+def test_copies_that_only_resemble_their_original_join_it(spark):
+    texts = []
+    for group in range(2):
+        original = prose(100 + group, 300).split()
+        texts.append(" ".join(original))
+        for copy in range(300):
+            # Six changed words in places of their own: 0.8 or more to the original, less to most copies.
+            places = random.Random(f"{group} {copy}").sample(range(5, 295, 5), 6)
+            texts.append(" ".join(f"new{copy}" if i in places else w for i, w in enumerate(original)))
+    sizes = class_members(documents(spark, texts)).groupBy("class").count().collect()
+    assert [r["count"] for r in sizes] == [301] * 2
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     elements = rng.integers(0, 2**63, 300).astype(np.uint64)

@@ -8,8 +8,12 @@ the first few darts per document are ever looked at, however long the signature.
 
 Documents that agree in a whole band of coordinates are candidates. In each bucket of a band, all
 members are compared with a leader, never all with each other, and links are confirmed by the exact
-similarity of the word shingles. Where a bucket's members did not all join one class, they meet new
-leaders, until a turn finds no link.
+similarity of the word shingles. Where a bucket's members did not all join one class, they meet
+several new leaders once more.
+
+Leaders join most of a large class with few comparisons, but miss a link between two members that
+were never drawn. So an exact search ends the work: two sets of high similarity share one of their
+rarest shingles, and all members of different classes that do are compared.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 25, 5
 # Leaders drawn at once from a bucket whose members did not all join one class.
 NEW_LEADERS = 8
+# Holders of one shingle that meet all others of it in one task.
+HOLDERS = 512
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -162,21 +168,30 @@ def near_duplicate_classes(docs: DataFrame, text_col: str = "text", threshold: f
     )
 
     classes = near_others.select("node", F.col("node").alias("component"))
-    turn = 0
-    while True:
-        found = _similar_pairs(_leader_pairs(buckets, classes, turn), shingles, threshold)
-        if turn and found.isEmpty():
-            return classes
-        # Links join whole classes, so each turn works on a graph of the classes so far.
-        of_a, of_b = (classes.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-        between = found.join(of_a, "a").join(of_b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-        joined = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("into"))
-        classes = (
-            classes.join(joined, "component", "left")
-            .select("node", F.coalesce("into", "component").alias("component"))
-            .transform(checkpointed)
-        )
-        turn += 1
+    for turn in range(2):
+        classes = _joined(classes, _similar_pairs(_leader_pairs(buckets, classes, turn), shingles, threshold))
+    pairs = _rare_shingle_pairs(_unsettled(buckets, classes), shingles, threshold)
+    return _joined(classes, _similar_pairs(pairs, shingles, threshold))
+
+
+def _joined(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """``classes`` after the links ``found`` (a, b) have joined some of them."""
+    # Links join whole classes, so the graph is one of the classes so far.
+    of_a, of_b = (classes.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+    between = found.join(of_a, "a").join(of_b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    joined = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return (
+        classes.join(joined, "component", "left")
+        .select("node", F.coalesce("into", "component").alias("component"))
+        .transform(checkpointed)
+    )
+
+
+def _unsettled(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` whose bucket holds more than one class, with each member's ``component``."""
+    members = buckets.join(classes, "node")
+    mixed = members.groupBy("band").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+    return members.join(mixed.select("band"), "band")
 
 
 def _leader_pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
@@ -185,10 +200,8 @@ def _leader_pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFram
     The first turn has one leader per bucket, the same one in most buckets of a class. Later
     turns draw several new ones from each bucket that still holds more than one class.
     """
-    members = buckets.join(classes, "node")
-    mixed = members.groupBy("band").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
     draws = F.array(*(F.lit(turn * NEW_LEADERS + i) for i in range(NEW_LEADERS if turn else 1)))
-    here = members.join(mixed.select("band"), "band").withColumn("draw", F.explode(draws))
+    here = _unsettled(buckets, classes).withColumn("draw", F.explode(draws))
     leaders = here.groupBy("band", "draw").agg(
         F.min(F.struct(F.xxhash64("node", "draw"), "node", F.col("component").alias("its"))).alias("leader")
     )
@@ -200,6 +213,60 @@ def _leader_pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFram
     )
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), 64):
+            part = batch.slice(start, 64)
+            sets = [np.frombuffer(s.as_buffer(), np.int32) for s in part["shingles"]]
+            sizes = np.array([len(s) for s in sets], np.int32)
+            owner = pa.array(np.repeat(np.arange(len(sets)), sizes))
+            columns = [part["node"].take(owner), part["component"].take(owner), pa.array(sizes).take(owner)]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(np.concatenate(sets))], names=["node", "component", "size", "shingle"]
+            )
+
+
+def _rare_shingle_pairs(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of ``members`` in different classes that can reach the similarity.
+
+    Each set is put in one common order, rarest shingles first. Two similar sets have their first
+    common shingle so early in both that enough shingles follow it; only such pairs are returned.
+    """
+    sets = shingles.join(members.select("node", "component").distinct(), "node").select("node", "component", "shingles")
+    held = sets.mapInArrow(_exploded, "node long, component long, size int, shingle int").transform(checkpointed)
+    # Shingles of one holder link nothing. They come first in the order, so their number is enough.
+    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").transform(checkpointed)
+    ordered = (
+        held.join(holders, "shingle")
+        .groupBy("node", "component", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    )
+    # ``left`` counts the shingles from each one to the end of its set; a little slack covers rounding.
+    early = (
+        ordered.select("node", "component", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("at", "s"))
+        .select("node", "component", "size", "s.*", (F.col("n_shared") - F.col("at")).alias("left"))
+        .where(F.col("left") >= threshold * F.col("size") - 1e-6)
+        .transform(checkpointed)
+    )
+    # The holders of a common shingle are dealt to several tasks, each of which sees all others.
+    parts = F.ceil(F.col("holders") / HOLDERS).cast("int")
+    one = early.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).alias("x")
+    other = early.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("y")
+    enough = threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    return (
+        one.join(
+            other,
+            (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.part") == F.col("y.part"))
+            & (F.col("x.node") > F.col("y.node"))
+            & (F.col("x.component") != F.col("y.component"))
+            & (F.least("x.left", "y.left") >= enough),
+        )
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        .distinct()
+    )
+
+
 def _similar_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose shingle sets reach the similarity."""
     return (
