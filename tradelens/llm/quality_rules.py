@@ -30,10 +30,12 @@ COUNTS = (
     "n_lines",
     "n_dup_lines",
     "n_repeat_words",
-    "n_distinct_words",
+    "n_block_distinct_words",
     "n_capitals",
     "n_exclamations",
 )
+# Most words of a block in which the vocabulary is measured.
+BLOCK_WORDS = 1000
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ RULES = (
     Rule("capitals", bad="n_capitals > 0.3 * word_chars"),
     Rule("exclamations", bad="n_exclamations > 0.1 * n_words"),
     Rule("word_length", bad="word_chars < 3 * n_words OR word_chars > 10 * n_words"),
-    Rule("vocabulary", bad="n_distinct_words < 0.2 * n_words"),
+    Rule("vocabulary", bad="n_block_distinct_words < 0.2 * n_words"),
     Rule("plain_prose", good="n_words >= 50 AND n_symbols + n_exclamations <= 0.01 * n_words"),
 )
 
@@ -103,6 +105,23 @@ def _words_in_repeated_windows(words: Column) -> Column:
     return F.when(F.size(words) < 4, F.lit(0)).otherwise(counted)
 
 
+def _distinct_words_in_blocks(words: Column) -> Column:
+    """Distinct words of each block of ``words``, summed over blocks of equal size that cover them all.
+
+    The share of distinct words in a whole text falls with its length, however good the text is.
+    """
+    blocks = F.greatest(F.ceil(F.size(words) / BLOCK_WORDS), F.lit(1))
+
+    def begin(i: Column) -> Column:
+        return F.floor(i * F.size(words) / blocks).cast("int")
+
+    distinct = F.transform(
+        F.sequence(F.lit(0).cast("long"), blocks - 1),
+        lambda i: F.size(F.array_distinct(F.slice(words, begin(i) + 1, begin(i + 1) - begin(i)))).cast("long"),
+    )
+    return F.aggregate(distinct, F.lit(0).cast("long"), lambda total, n: total + n)
+
+
 def text_counts(text: Column) -> Column:
     """A struct of :data:`COUNTS` for one whole text."""
     words = let(
@@ -111,7 +130,7 @@ def text_counts(text: Column) -> Column:
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             _words_in_repeated_windows(w).cast("long").alias("n_repeat_words"),
-            F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"),
+            _distinct_words_in_blocks(w).alias("n_block_distinct_words"),
         ),
     )
     lines = let(
@@ -130,7 +149,7 @@ def text_counts(text: Column) -> Column:
             s["l"]["n_lines"].alias("n_lines"),
             s["l"]["n_dup_lines"].alias("n_dup_lines"),
             s["w"]["n_repeat_words"].alias("n_repeat_words"),
-            s["w"]["n_distinct_words"].alias("n_distinct_words"),
+            s["w"]["n_block_distinct_words"].alias("n_block_distinct_words"),
             F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
             (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"),
         ),
