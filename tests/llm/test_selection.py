@@ -54,7 +54,7 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
         [
             ("spam", "bad.example", date(2024, 1, 10), True), ("spam", "bad.example", date(2024, 2, 1), False),
             ("spam", "bad.example", date(2024, 3, 1), True), ("adult", "ok.example/x", date(2024, 1, 1), True),
-            ("spam", None, date(2024, 1, 1), True),
+            ("spam", None, date(2024, 1, 1), True), ("spam", "deep.example/a/b/c/d/e", date(2024, 1, 1), True),
         ],
         "list_name string, pattern string, day date, active boolean",
     )
@@ -62,6 +62,7 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
         ("http://www.bad.example/a", 9, 1, []), ("https://sub.BAD.example:80/a?q#f", 10, 1, ["spam"]), ("bad.example", 31, 1, ["spam"]),
         ("bad.example", 1, 2, []), ("notbad.example", 2, 3, []), ("http://ok.example/x/y", 5, 1, ["adult"]), ("http://ok.example/xy", 5, 1, []),
         (None, 5, 1, []), ("bad.example", 2, 3, ["spam"]), ("bad.example", 2, 3, ["spam"]),
+        ("http://deep.example/a/b/c/d/e/f?q", 5, 1, ["spam"]), ("http://deep.example/a/b/c/d/x", 5, 1, []),
     ]
     rows = [(i, url, datetime(2024, month, day, 12), "mine") for i, (url, day, month, _) in enumerate(asked)]
     captures = spark.createDataFrame(rows, "id int, url string, fetched_at timestamp, matches string")

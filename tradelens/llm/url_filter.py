@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.expressions import let
 
-# Path segments of a URL that a pattern can name.
-MAX_PATH_SEGMENTS = 3
-
 
 def url_key(url: Column) -> Column:
     """``host/path`` of a URL: host in lower case without port, user or ``www.``; no query or fragment."""
@@ -37,7 +34,7 @@ def candidate_patterns(url: Column) -> Column:
             F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
         )
         paths = F.transform(
-            F.sequence(F.lit(1), F.least(F.size(p), F.lit(MAX_PATH_SEGMENTS + 1))),
+            F.sequence(F.lit(1), F.size(p)),
             lambda n: F.array_join(F.slice(p, 2, n - 1), "/"),
         )
         return F.flatten(
