@@ -8,11 +8,23 @@ a small copy with NULLs, repeated rows and repeated keys.
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import duckdb
 import pytest
 
-from tradelens.plans import batch, fields_table, quality, raw_feed, requests, typed_table
+from tradelens.plans import (
+    batch,
+    fields_table,
+    figures,
+    harmonise,
+    quality,
+    raw_feed,
+    requests,
+    specialisation,
+    typed_table,
+    unit_values,
+)
 from tradelens.plans.publish import (
     publish_feed,
     publish_transactions_by_year,
@@ -20,6 +32,7 @@ from tradelens.plans.publish import (
     published_transactions_by_year,
 )
 from tradelens.sinks.files import scratch_folder
+from tradelens.sources import revisions
 from tradelens.sources import tables as stored_tables
 
 
@@ -128,6 +141,17 @@ JOBS = {
     "quarantine_rejected_lines": (quality.quarantine_rejected_lines, quality.QUARANTINE_REJECTED_LINES_SQL),
     "duplicate_transactions": (quality.duplicate_transactions, quality.DUPLICATE_TRANSACTIONS_SQL),
     "line_outcomes_by_file": (quality.line_outcomes_by_file_job, quality.LINE_OUTCOMES_BY_FILE_SQL),
+    "merge_revised_figures": (figures.merge_revised_figures, revisions.CURRENT_FIGURES_SQL),
+    "figure_history": (figures.figure_history, revisions.FIGURE_HISTORY_SQL),
+    "country_trade_profile": (figures.country_trade_profile, figures.COUNTRY_TRADE_PROFILE_SQL),
+    "reconcile_reported_totals": (figures.reconcile_reported_totals, figures.RECONCILE_REPORTED_TOTALS_SQL),
+    "world_trade_trend": (figures.world_trade_trend, figures.WORLD_TRADE_TREND_SQL),
+    "trade_price_index": (figures.trade_price_index, figures.TRADE_PRICE_INDEX_SQL),
+    "harmonise_trade_rows": (harmonise.harmonise_trade_rows, harmonise.HARMONISE_TRADE_ROWS_SQL),
+    "comparative_advantage": (specialisation.comparative_advantage, specialisation.COMPARATIVE_ADVANTAGE_SQL),
+    "export_opportunities": (specialisation.export_opportunities, specialisation.EXPORT_OPPORTUNITIES_SQL),
+    "estimate_missing_weights": (unit_values.estimate_missing_weights, unit_values.ESTIMATE_MISSING_WEIGHTS_SQL),
+    "unit_price_outliers": (unit_values.unit_price_outliers, unit_values.UNIT_PRICE_OUTLIERS_SQL),
 }
 
 # Report lines whose means may sit on a rounding boundary are compared to 0.01.
@@ -140,7 +164,8 @@ def duck_result(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
-    return [d[0] for d in cur.description], cur.fetchall()
+    rows = [tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in r) for r in cur.fetchall()]
+    return [d[0] for d in cur.description], rows
 
 
 def _coarse(v):

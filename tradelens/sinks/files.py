@@ -148,3 +148,13 @@ def release_finished_shuffles(spark: SparkSession) -> None:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for an intermediate table, under the session's checkpoint folder."""
     return f"{ensure_checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as an intermediate table and read again.
+
+    The planner knows the true size of a stored table, so it sends one to every task only where it is small.
+    """
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tradelens.sinks import files
 from tradelens.sources.records import TRANSACTION_SCHEMA, duck_load_transactions, load_transactions
 
-_CURRENT = "_CURRENT"
+CURRENT = "_CURRENT"
 _COMMITS = "_commits"
 
 
-def _new_id() -> str:
+def new_id() -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -35,16 +35,16 @@ def publish_by_year(rows: DataFrame, root: str) -> str:
     writers and merge small ones, so file sizes stay even.
     """
     spark = rows.sparkSession
-    snapshot = f"snapshot={_new_id()}"
+    snapshot = f"snapshot={new_id()}"
     rows.hint("rebalance", "year").write.partitionBy("year").parquet(f"{root}/{snapshot}")
-    files.write_text_file(spark, f"{root}/{_CURRENT}", snapshot)
+    files.write_text_file(spark, f"{root}/{CURRENT}", snapshot)
     return snapshot
 
 
 def read_published(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
     """The current snapshot of a published table; with ``year``, only that partition
     is read (partition pruning)."""
-    snapshot = files.read_text_file(spark, f"{root}/{_CURRENT}")
+    snapshot = files.read_text_file(spark, f"{root}/{CURRENT}")
     if snapshot is None:
         raise FileNotFoundError(f"no published table under {root}")
     path = f"{root}/{snapshot.strip()}"
@@ -54,6 +54,24 @@ def read_published(spark: SparkSession, root: str, year: int | None = None) -> D
     return df
 
 
+def publish_table(rows: DataFrame, root: str) -> None:
+    """Publish ``rows`` under ``root`` in place of any earlier table there.
+
+    As in :func:`publish_by_year`, readers see the old table or the new one, never a part of either.
+    """
+    snapshot = f"snapshot={new_id()}"
+    rows.write.parquet(f"{root}/{snapshot}")
+    files.write_text_file(rows.sparkSession, f"{root}/{CURRENT}", snapshot)
+
+
+def read_published_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table last published under ``root`` by :func:`publish_table`."""
+    snapshot = files.read_text_file(spark, f"{root}/{CURRENT}")
+    if snapshot is None:
+        raise FileNotFoundError(f"no published table under {root}")
+    return spark.read.parquet(f"{root}/{snapshot}")
+
+
 def _committed(spark: SparkSession, root: str, kind: str, schema: str) -> DataFrame:
     """Rows of ``kind`` of every committed run.
 
@@ -92,7 +110,7 @@ def ingest_new_files(lines: DataFrame, root: str) -> int:
     its files are taken again next time. Returns the number of files taken.
     """
     spark = lines.sparkSession
-    run = _new_id()
+    run = new_id()
     run_files = f"{root}/files/run={run}"
     landed = lines.select("file_name").distinct()
     landed.join(ingested_files(spark, root), on="file_name", how="left_anti").write.parquet(run_files)
