@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corpus_rows import documents, prose
 from tradelens.llm import exact_dedup
-from tradelens.llm.exact_dedup import bucket_directory, build_index, document_copies, exact_groups
+from tradelens.llm.exact_dedup import bucket_directory, build_index, cell_of_key, document_copies, exact_groups
 from tradelens.llm.filter_audit import audit_filters, document_filter_audit
 from tradelens.plans.tables import read_table
 from tradelens.sinks.files import scratch_folder
@@ -53,13 +53,14 @@ def test_texts_whose_hashes_collide_stay_apart(monkeypatch, spark):
 def test_overfull_buckets_are_split(spark):
     keys = spark.range(40_000).select(F.xxhash64("id").alias("key"))
     near = spark.range(3000).select((F.col("id") + 5).alias("key"))  # all begin with the same bits
-    directory = bucket_directory(keys.union(keys).union(near), bucket_texts=1000)
-    cell = F.expr(exact_dedup._CELL).alias("cell")
-    sizes = keys.union(near).withColumn("cell", cell).join(directory, "cell").groupBy("bucket").count().collect()
+    directory, bits = bucket_directory(keys.union(keys).union(near), bucket_texts=1000)
+    sizes = keys.union(near).withColumn("cell", cell_of_key(bits)).join(directory, "cell").groupBy("bucket").count().collect()
     assert sum(r["count"] for r in sizes) == 43_000
     small = sorted(r["count"] for r in sizes)
     # Only the keys that the directory can't tell apart stay together.
     assert small[-1] >= 3000 and small[-2] <= 1000 and len(small) < 200
+    _, bits = bucket_directory(keys, bucket_texts=1000)
+    assert 6 <= bits <= 8
 
 
 def test_an_index_file_holds_whole_buckets_in_order(monkeypatch, spark):

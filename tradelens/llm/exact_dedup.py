@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.expressions import whole_text
@@ -30,26 +30,38 @@ DIRECTORY_BITS = 24
 # Bytes of texts that a task holds to join copies, and that it hands on at once.
 HELD_BYTES = 32 << 20
 
-_CELL = f"shiftrightunsigned(key, {64 - DIRECTORY_BITS})"
 
+def bucket_directory(keys: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[DataFrame, int]:
+    """The ``bucket`` of every ``cell``, and how many first bits of a ``key`` make a cell.
 
-def bucket_directory(keys: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
-    """The ``bucket`` of every ``cell``, a cell being the first :data:`DIRECTORY_BITS` bits of a ``key``.
-
-    The counts of all cells give those of every shorter beginning. A cell's bucket is its shortest
-    beginning that isn't overfull, as it would be after doubling the directory step by step. At most
-    two to the power of :data:`DIRECTORY_BITS` rows, whatever the number of keys.
+    The keys are counted by their first :data:`DIRECTORY_BITS` bits, which gives the counts of every shorter
+    beginning. A bucket is the shortest beginning that isn't overfull, as it would be after doubling the
+    directory step by step. The longest of them tells how far the directory had to be doubled, so it has about as
+    many cells as there are buckets.
     """
-    cells = keys.select("key").distinct().groupBy(F.expr(_CELL).alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+    first_bits = F.expr(f"shiftrightunsigned(key, {64 - DIRECTORY_BITS})").alias("bits")
+    counts = keys.select("key").distinct().groupBy(first_bits).agg(F.count(F.lit(1)).alias("n"))
     depths = F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS))).alias("depth")
     # A one in front of a beginning's bits tells beginnings of different lengths apart.
-    beginning = f"(shiftleft(1L, depth) | shiftrightunsigned(cell, {DIRECTORY_BITS} - depth))"
-    beginnings = cells.select("cell", "n", depths).withColumn("bucket", F.expr(beginning))
-    fitting = (
-        beginnings.groupBy("bucket").agg(F.sum("n").alias("n"), F.any_value("depth").alias("depth"))
-        .where((F.col("n") <= bucket_texts) | (F.col("depth") == DIRECTORY_BITS))
+    beginning = f"(shiftleft(1L, depth) | shiftrightunsigned(bits, {DIRECTORY_BITS} - depth))"
+    beginnings = (
+        counts.select("n", "bits", depths).groupBy(F.expr(beginning).alias("bucket"), "depth").agg(F.sum("n").alias("n"))
+        .transform(stored, "text-key-counts")
     )
-    return beginnings.select("cell", "bucket").join(fitting.select("bucket"), "bucket").groupBy("cell").agg(F.min("bucket").alias("bucket"))
+    is_full = (F.col("n") > bucket_texts) & (F.col("depth") < DIRECTORY_BITS)
+    # Halves of an overfull bucket that aren't overfull themselves, or the root if all fits in it.
+    halves = beginnings.where(is_full).select(F.explode(F.expr("array(2 * bucket, 2 * bucket + 1)")).alias("bucket"))
+    root = keys.sparkSession.range(1, 2).select(F.col("id").alias("bucket"))
+    buckets = beginnings.where(~is_full).join(halves.union(root), "bucket", "left_semi").transform(stored, "text-buckets")
+    doubled = buckets.agg(F.max("depth")).first()[0] or 0
+    cells = f"explode(sequence(shiftleft(bucket, {doubled} - depth), shiftleft(bucket + 1, {doubled} - depth) - 1))"
+    directory = buckets.select(F.expr(cells).alias("cell"), "bucket").withColumn("cell", F.col("cell") - (1 << doubled))
+    return directory, doubled
+
+
+def cell_of_key(bits: int) -> Column:
+    """The directory cell of a ``key``: its first ``bits`` bits."""
+    return F.expr(f"shiftrightunsigned(key, {64 - bits})") if bits else F.lit(0).cast("long")
 
 
 def _last(a, b):
@@ -110,7 +122,7 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     text = whole_text(text_col)
     marks = [F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("digest")]
     members = stored(docs.select(F.col(id_col).alias("id"), *marks), "text-keys")
-    directory = stored(bucket_directory(members), "text-directory")
+    directory, bits = bucket_directory(members)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"bucket long, key long, text binary, digest string, last_id {id_type}, copies long"
@@ -119,7 +131,7 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
         F.col(id_col).alias("last_id"), F.lit(1).cast("long").alias("copies"),
     ).mapInArrow(_joined(in_order=False), schema)
     (
-        texts.drop("bucket").withColumn("cell", F.expr(_CELL)).join(directory, "cell")
+        texts.drop("bucket").withColumn("cell", cell_of_key(bits)).join(stored(directory, "text-directory"), "cell")
         .select("bucket", "key", "text", "digest", "last_id", "copies")
         .repartition("bucket").sortWithinPartitions("bucket", "key")
         .mapInArrow(_joined(in_order=True), schema)
