@@ -26,7 +26,7 @@ from tradelens.sinks.files import scratch_folder, stored
 # Distinct texts that a bucket holds before it is split.
 BUCKET_TEXTS = 16_384
 # First bits of a hash by which the directory can tell buckets apart.
-DIRECTORY_BITS = 24
+DIRECTORY_BITS = 20
 # Bytes of texts that a task holds to join copies, and that it hands on at once.
 HELD_BYTES = 32 << 20
 
