@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,14 @@ def white_space_words(text: Column) -> Column:
     for other in "\t\n\x0b\f\r":
         text = F.replace(text, F.lit(other), F.lit(" "))
     return F.array_remove(F.split(text, " "), "")
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for helper columns, each lengthened until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        free.append(name)
+    return free

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.bpe import text_batches
 from tradelens.llm.components import connected_components
+from tradelens.llm.expressions import free_names
 from tradelens.llm.suffix_dedup import SEGMENT, SpanHashes
 from tradelens.plans.tables import read_table
 from tradelens.sinks.files import checkpointed
@@ -297,10 +298,11 @@ def class_members(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """``docs`` with only one row of each class of near-duplicates, the one of smallest id."""
     kept = class_members(docs, id_col, text_col, threshold).groupBy("class").agg(F.min(F.struct("id", "node")).alias("kept"))
-    kept = kept.select(F.col("kept.id").alias("_kept_id"), F.col("kept.node").alias("_kept_node"))
-    rows = docs.withColumn("_node", text_node(text_col))
-    same = rows["_node"].eqNullSafe(kept["_kept_node"]) & rows[id_col].eqNullSafe(kept["_kept_id"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["_node", id_col]).drop("_node")
+    # The join and the removal of repeated rows go by the same two keys, so texts are shuffled once.
+    keys = free_names(docs, "node", "row")
+    kept = kept.select(F.col("kept.node").alias(keys[0]), F.xxhash64("kept.id", "kept.node").alias(keys[1]))
+    marks = text_node(text_col), F.xxhash64(F.col(id_col), text_node(text_col))
+    return docs.withColumns(dict(zip(keys, marks))).join(kept, keys, "left_semi").dropDuplicates(keys).drop(*keys)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Keep or reject documents by weak supervision over simple quality rules.
 
 Each rule looks at a few counts of the whole text and votes good, votes bad or
-abstains. No rule is trusted by itself: expectation-maximisation over the votes of all
-documents estimates how often each rule is right when it votes, and a document is kept
-when its posterior probability of being good reaches a threshold.
+abstains. No rule is trusted by itself. Expectation-maximisation over the votes of all
+documents estimates how often good and bad documents get each vote of each rule, and a document is kept
+when its posterior probability of being good reaches a threshold. So one bad vote that good
+documents get as often is outweighed, while votes that come together on the same documents count.
 
 The votes of the corpus are first counted per combination (at most three to the power of
 the number of rules, whatever the corpus size), so the iterations never touch the texts.
@@ -16,12 +17,13 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.expressions import let, white_space_words, whole_text
 from tradelens.plans.tables import read_table
-from tradelens.sinks.files import checkpointed
+from tradelens.sinks.files import checkpointed, stored
 
 COUNTS = (
     "n_words",
@@ -47,30 +49,44 @@ class Rule:
     good: str = "false"
 
 
-# Shares are those in common use for web text: a tenth of symbols per word, three tenths of
-# repeated lines or phrases, a mean word length of 3 to 10. Each rule names one kind of
-# defect and abstains without it; only plain prose earns a good vote.
+# Limits of bad votes are those in common use for web text: a tenth of symbols per word, three tenths of
+# repeated lines or phrases, a mean word length of 3 to 10. Clean text keeps far from them, which earns the good
+# votes. Rules overlap, as the estimation learns a rule's worth from how it agrees with others.
 RULES = (
-    Rule("symbols", bad="n_symbols > 0.1 * n_words"),
-    Rule("repeated_phrases", bad="n_repeat_words > 0.3 * n_words"),
-    Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
-    Rule("capitals", bad="n_capitals > 0.3 * word_chars"),
-    Rule("exclamations", bad="n_exclamations > 0.1 * n_words"),
-    Rule("word_length", bad="word_chars < 3 * n_words OR word_chars > 10 * n_words"),
-    Rule("vocabulary", bad="n_block_distinct_words < 0.2 * n_words"),
-    Rule("plain_prose", good="n_words >= 50 AND n_symbols + n_exclamations <= 0.01 * n_words"),
+    Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols <= 0.01 * n_words"),
+    Rule("symbol_density", bad="n_symbols > 0.05 * word_chars", good="n_symbols <= 0.002 * word_chars"),
+    Rule("repeated_phrases", bad="n_repeat_words > 0.3 * n_words", good="n_repeat_words <= 0.05 * n_words"),
+    Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines", good="n_dup_lines = 0"),
+    Rule("capitals", bad="n_capitals > 0.3 * word_chars", good="n_capitals <= 0.1 * word_chars"),
+    Rule("exclamations", bad="n_exclamations > 0.1 * n_words", good="n_exclamations <= 0.01 * n_words"),
+    Rule(
+        "word_length",
+        bad="word_chars < 3 * n_words OR word_chars > 10 * n_words",
+        good="word_chars BETWEEN 4 * n_words AND 7 * n_words",
+    ),
+    Rule("vocabulary", bad="n_block_distinct_words < 0.2 * n_words", good="n_block_distinct_words >= 0.4 * n_words"),
 )
+VOTES = (1, 0, -1)
+# Chances of a good vote, no vote and a bad vote before any document is seen.
+GOOD_DOCUMENT, BAD_DOCUMENT = (0.7, 0.25, 0.05), (0.3, 0.3, 0.4)
 
 
-def posterior_good(votes: Column, accuracies: Sequence[float]) -> Column:
-    """Probability that a row is good, from its array of votes (1, -1 or 0) and the chance that each is right.
+@dataclass(frozen=True)
+class VoteModel:
+    """The share of good documents, and per rule the chances of each of :data:`VOTES` for good and for bad ones."""
 
-    Good and bad are even before any vote, so a row on which every rule abstains gets 0.5.
-    """
+    share: float
+    good: list[list[float]]
+    bad: list[list[float]]
+
+
+def posterior_good(votes: Column, model: VoteModel) -> Column:
+    """Probability that a row is good, from its array of votes."""
+    weights = [math.log(g / b) for good, bad in zip(model.good, model.bad) for g, b in zip(good, bad)]
     # The weights are one array value, so every round runs the same compiled code.
-    weights = F.lit([math.log(a / (1 - a)) for a in accuracies])
-    odds = F.aggregate(F.zip_with(votes, weights, lambda v, w: v * w), F.lit(0.0), lambda total, x: total + x)
-    return 1 / (1 + F.exp(-odds))
+    by_rule = F.transform(votes, lambda v, i: F.get(F.lit(weights), i * len(VOTES) + 1 - v))
+    prior = F.lit(math.log(model.share / (1 - model.share)))
+    return 1 / (1 + F.exp(-F.aggregate(by_rule, prior, lambda total, x: total + x)))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -156,42 +172,42 @@ def text_counts(text: Column) -> Column:
     )
 
 
-def fit_accuracies(
-    votes: DataFrame,
-    n_rules: int,
-    start: float = 0.8,
-    smoothing: float = 0.01,
-    max_rounds: int = 50,
-    tolerance: float = 1e-3,
-) -> list[float]:
-    """How often each rule is right when it votes, from the column ``votes`` of all rows.
-
-    Expectation-maximisation: the accuracies give every combination of votes a posterior, and
-    the posteriors give new accuracies. They begin at ``start``, which also counts as the
-    outcome of ``smoothing`` times as many extra votes as there are rows, and stay at one half
-    or above, so no rule's votes are turned round. Without rows they stay at ``start``.
+def fit_vote_model(
+    votes: DataFrame, n_rules: int, smoothing: float = 0.01, max_rounds: int = 50, tolerance: float = 1e-3
+) -> VoteModel:
+    """What votes good and bad documents get, from the column ``votes`` of all rows.
+
+    Expectation-maximisation: the model gives every combination of votes a posterior, and the posteriors give a
+    new model. It begins with even shares, :data:`GOOD_DOCUMENT` and :data:`BAD_DOCUMENT`, which also count as
+    the outcome of ``smoothing`` times as many extra rows of either kind as there are rows. Without rows it
+    stays as it begins.
     """
     patterns = votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).coalesce(1).transform(checkpointed)
-    columns = [F.get("votes", F.lit(i)) for i in range(n_rules)]
-    accuracies = [start] * n_rules
+    given = [F.get("votes", F.lit(i)) == v for i in range(n_rules) for v in VOTES]
+    model = VoteModel(0.5, [list(GOOD_DOCUMENT)] * n_rules, [list(BAD_DOCUMENT)] * n_rules)
     for _ in range(max_rounds):
-        good = posterior_good(F.col("votes"), accuracies)
-        right = [F.when(v == 1, good).when(v == -1, 1 - good).otherwise(0.0) for v in columns]
+        good = F.col("n") * posterior_good(F.col("votes"), model)
         sums = patterns.agg(
             F.sum("n").alias("n"),
-            F.array(*(F.sum(F.col("n") * r) for r in right)).alias("right"),
-            F.array(*(F.sum(F.col("n") * F.abs(v)) for v in columns)).alias("voted"),
+            F.sum(good).alias("good"),
+            F.array(*(F.sum(F.when(x, F.col("n")).otherwise(0)) for x in given)).alias("votes"),
+            F.array(*(F.sum(F.when(x, good).otherwise(0.0)) for x in given)).alias("votes_of_good"),
         ).first()
         if not sums["n"]:
             break
-        extra = smoothing * sums["n"]
-        before = accuracies
-        accuracies = [
-            max(0.5, (r + start * extra) / (voted + extra)) for r, voted in zip(sums["right"], sums["voted"])
-        ]
-        if max(abs(x - y) for x, y in zip(before, accuracies)) < tolerance:
+        of_good = np.reshape(sums["votes_of_good"], (n_rules, len(VOTES)))
+        of_bad = np.reshape(sums["votes"], (n_rules, len(VOTES))) - of_good
+        extra, before = smoothing * sums["n"], model
+        model = VoteModel(
+            (sums["good"] + extra / 2) / (sums["n"] + extra),
+            *(
+                ((counts + np.multiply(start, extra)) / (counts.sum(axis=1, keepdims=True) + extra)).tolist()
+                for counts, start in ((of_good, GOOD_DOCUMENT), (of_bad, BAD_DOCUMENT))
+            ),
+        )
+        if np.abs(np.subtract([model.good, model.bad], [before.good, before.bad])).max() < tolerance:
             break
-    return accuracies
+    return model
 
 
 def score_quality(
@@ -212,14 +228,14 @@ def score_quality(
     column ``quality`` replaces one of that name in ``keep``.
     """
     kept_columns = [docs[f"`{c}`"] for c in keep if c != "quality"]
-    # One pass over the texts: later steps read the counts from the checkpoint.
-    counted = docs.select(*kept_columns, text_counts(whole_text(text_col)).alias("quality")).transform(checkpointed)
+    # One pass over the texts: later steps read the counts from a compressed table.
+    counted = docs.select(*kept_columns, text_counts(whole_text(text_col)).alias("quality")).transform(stored, "text-counts")
     votes = F.array(*(F.when(_on_counts(r.bad), -1).when(_on_counts(r.good), 1).otherwise(0) for r in rules))
-    accuracies = fit_accuracies(counted.select(votes.alias("votes")), len(rules))
-
     n = F.col("quality.n_words")
     base_failed = (n < min_words) | (F.col("quality.n_repeat_words") > max_repeat_share * n)
-    posterior = posterior_good(votes, accuracies)
+    # The rules judge what the base rules leave; short texts would pass for a kind of their own.
+    model = fit_vote_model(counted.where(~base_failed).select(votes.alias("votes")), len(rules))
+    posterior = posterior_good(votes, model)
     return counted.withColumn(
         "quality",
         F.col("quality")
