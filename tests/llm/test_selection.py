@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_rows import documents, prose
 from tradelens.llm.html_text import extract_main_text, main_text
-from tradelens.llm.mixing import mix_sources, share_budget
+from tradelens.llm.mixing import leaf_budgets, mix_sources, share_budget
 from tradelens.llm.url_filter import filter_urls
 from tradelens.llm.vector_search import top_k_inner_product
 
@@ -80,6 +84,37 @@ def test_main_text(spark):
     )
     text = " ".join(long.split())
     assert main_text(page) == f"Title & more\n\n{text}\n\nShort.\n\nbold {text}"
-    assert main_text(f"<p>{long}</p><article><p>One.<!-- no --><div class=ad>Buy</div><p>Two</article><p>{long}") == "One.\n\nTwo"
+    # An element that marks most of the text is the article, short lines included; a teaser is not.
+    marked = f"<p>Short</p><article><p>One.<p>{long}<!-- no --><div class=ad>Buy</div><p>Two</article><p>Left {long[:30]}"
+    assert main_text(marked) == f"One.\n\n{text}\n\nTwo"
+    assert main_text(f"<article><p>Teaser</article><div class=page-with-sidebar><p>{long}<p>{long}</div>") == f"Teaser\n\n{text}\n\n{text}"
     pages = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, page, "t"), (3, page, "t"), (4, "<p><br>", "t")], "id int, html string, text string")
     assert sorted((r.id, len(r.text)) for r in extract_main_text(pages).collect()) == [(1, 0), (2, 0), (3, len(main_text(page))), (3, len(main_text(page))), (4, 0)]
+
+
+def test_articles_are_found_without_their_elements(odd_dir):
+    pages = [h for h in pq.read_table(f"{odd_dir}/pages.parquet")["html"].to_pylist() if h]
+    plain = [re.sub(r"<(/?)(?:article|main)\b", r"<\1div", h) for h in pages]
+    found = [main_text(a) == main_text(b) for a, b in zip(pages, plain)]
+    assert sum(found) >= 0.95 * len(found)
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.perf_counter()
+    for page in ("<a " * 200_000, "<a " * 200_000 + ">", "<!-- " * 200_000, "<p>" * 100_000):
+        main_text(page)
+    assert time.perf_counter() - started < 20
+
+
+def test_budget_goes_wherever_it_can_be_taken(spark):
+    rng = random.Random(6)
+    leaves = [(a, b, c, rng.choice([0, 10, 100, 1000])) for a in "ab" for b in "xyz" for c in "12" if rng.random() < 0.9]
+    rows = spark.createDataFrame(leaves, "top string, mid string, leaf string, tokens long")
+    for _ in range(4):
+        weights = [{v: rng.choice([0, 0, 1, 3]) for v in values} for values in ("ab", "xyz", "12")]
+        open_ = [x for x in leaves if all(w[v] for w, v in zip(weights, x))]
+        for budget in (50, 700, 10**6):
+            shares = leaf_budgets(rows, ["top", "mid", "leaf"], weights, budget, max_epochs=2).collect()
+            assert sum(r.budget for r in shares) == pytest.approx(min(budget, sum(2 * x[3] for x in open_)))
+            assert all(r.budget <= 2 * r.tokens + 1e-6 for r in shares)
+            assert all(r.budget == 0 for r in shares if tuple(r)[:3] not in {x[:3] for x in open_})

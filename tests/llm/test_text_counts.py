@@ -8,7 +8,7 @@ from collections import Counter
 
 from corpus_rows import documents, prose
 from tradelens.llm.license_scan import Template, scan_licenses
-from tradelens.llm.quality_rules import RULES, filter_by_quality, score_quality
+from tradelens.llm.quality_rules import RULES, Verdict, filter_by_quality, score_quality
 
 SHOUTED = " ".join(["BUY NOW!! CHEAP!!"] * 60)
 SYMBOLS = " ".join(w + "***" for w in prose(3).split())
@@ -50,7 +50,7 @@ def test_vocabulary_does_not_depend_on_length(spark):
     rng = random.Random(4)
     rich, poor = (" ".join(rng.choices(prose(50, n).split(), k=60_000)) for n in (8000, 100))
     docs = documents(spark, [*(prose(i) for i in range(10, 20)), rich, poor, poor + " end"])
-    scored = score_quality(docs, ["doc_id"], rules=[r for r in RULES if r.name == "vocabulary"])
+    scored = score_quality(docs, ["doc_id"], verdict=Verdict([r for r in RULES if r.name == "vocabulary"]))
     assert sorted(r.doc_id for r in scored.where("quality.kept").collect()) == list(range(11))
 
 

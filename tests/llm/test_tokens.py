@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import string
+import time
 import zlib
 
 import numpy as np
@@ -37,6 +39,17 @@ def test_speculation_repair_and_decoding_equal_the_library(library):
     assert [bpe.decode(x) for x in cut] == [library.decode(x, skip_special_tokens=False) for x in cut]
 
 
+def test_very_long_words(library):
+    rng = random.Random(8)
+    bpe = BpeVocabulary(read_tokenizer())
+    words = ["".join(rng.choices(letters, k=n)) for letters in ("ab", "etaoin", string.ascii_lowercase, "éü") for n in (99, 101, 5000)]
+    words += ["a" * 50_001, "".join(rng.choices(string.ascii_lowercase, k=1_000_000))]
+    started = time.perf_counter()
+    for word, ids in zip(words, bpe.encode(words)):
+        assert ids.tolist() == _ids(library, word)
+    assert time.perf_counter() - started < 60
+
+
 def test_encoding_a_table(spark, library):
     texts = [None, "", prose(2), prose(2), prose(3, 30000)]
     docs = documents(spark, texts).withColumnRenamed("component", "ids")

@@ -18,6 +18,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -36,6 +37,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # together they bound its memory to a few hundred megabytes.
 MAX_WORDS = 800_000
 BATCH_CHARS = 1_000_000
+# Bytes of a word beyond which a heap of its pairs is faster than passes over the word.
+LONG_WORD = 100
 _ALWAYS_UNASSIGNED = "͸"
 
 
@@ -180,6 +183,8 @@ class BpeVocabulary(WordMemory):
     def merge(self, word: bytes) -> list[int]:
         """Exact encoding of one word: the earliest merge first, from the left."""
         ids = [self._bytes[word[i : i + 1]] for i in range(len(word))]
+        if len(ids) > LONG_WORD:
+            return self._merge_long(ids)
         none = (len(self._ranks), 0)
         while len(ids) > 1:
             pairs = [self._ranks.get(a * self.size + b, none) for a, b in zip(ids, ids[1:])]
@@ -197,6 +202,35 @@ class BpeVocabulary(WordMemory):
             ids = merged
         return ids
 
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same merges from a heap of pairs, so that the time hardly grows faster than the word."""
+        end, ranks, size = len(ids), self._ranks, self.size
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        heap: list[tuple[int, int, int, int]] = []
+
+        def offer(i: int) -> None:
+            if i >= 0 and after[i] < end:
+                key = ids[i] * size + ids[after[i]]
+                if key in ranks:
+                    rank, made = ranks[key]
+                    heappush(heap, (rank, i, key, made))
+
+        for i in range(end - 1):
+            offer(i)
+        while heap:
+            _, i, key, made = heappop(heap)
+            j = after[i]
+            # A token that has been merged away is -1, so pairs that it was part of no longer match.
+            if ids[i] < 0 or j >= end or ids[i] * size + ids[j] != key:
+                continue
+            ids[i], ids[j] = made, -1
+            after[i] = after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            offer(i)
+            offer(before[i])
+        return [x for x in ids if x >= 0]
+
     def compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """For each pair of tokens: is it the encoding of its joint bytes?
 

@@ -6,8 +6,10 @@ is link text. The extractor sums text lengths over the windows, finds where the
 where they dive again, and keeps every line between, short ones included.
 
 Elements that never hold article text (menus, footers, asides, forms, scripts, and elements
-named as advertising, comments, notices and the like) are stripped with the markup, and lines of
-an ``article`` or ``main`` element need no dense window, as the page itself marks them.
+named as advertising, comments, notices and the like) are stripped with the markup. Where ``article``
+or ``main`` elements hold most of a page's text, their lines weigh more, so that short ones count too, and
+other lines don't begin or end the article. Where they hold less, as a teaser beside the
+body does, they count like any other element.
 """
 
 from __future__ import annotations
@@ -36,13 +38,14 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # Names, as in a class, id or role, of things beside the article.
 APART_NAMES = (
     "ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|"
     "masthead|menu|modal|navbar|navigation|nav|newsletter|notices?|popup|promo|promotion|related|replies|respond|share|"
     "sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo|search|alert"
 )
-NAMED_APART = re.compile(rf"(?!(?:has|no|with|without)[-_])(?:(?:{APART_NAMES})(?:[-_].*)?|.*[-_](?:{APART_NAMES}))", re.IGNORECASE)
+NAMED_APART = re.compile(rf"(?!(?:.*[-_])?(?:has|no|with|without)[-_])(?:(?:{APART_NAMES})(?:[-_].*)?|.*[-_](?:{APART_NAMES}))", re.IGNORECASE)
 NAMED_APART_EXACTLY = re.compile(APART_NAMES, re.IGNORECASE)
 NAMED_HEADER = re.compile(r"(?:site|page|main|top)?[-_]?header", re.IGNORECASE)
 TAG = re.compile(
@@ -56,17 +59,22 @@ HIDDEN = re.compile(
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 FULL_LINE_CHARS = 20
+# What a line weighs at least in an element that marks the article: any window of them is dense.
+MARKED_LINE_CHARS = -(-SURGE_CHARS // WINDOW_LINES)
+SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？")
 
 
 class Line:
-    """One block of text: its parts, how much of it is link text, and whether an article element holds it."""
+    """One block of text: its parts, how much of it is link text, whether an article element holds it, and whether
+    it is a heading."""
 
-    __slots__ = ("parts", "link_chars", "marked")
+    __slots__ = ("parts", "link_chars", "marked", "heading")
 
-    def __init__(self, marked: bool):
+    def __init__(self, marked: bool, heading: bool = False):
         self.parts: list[str] = []
         self.link_chars = 0
         self.marked = marked
+        self.heading = heading
 
 
 def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
@@ -98,9 +106,11 @@ def text_lines(page: str) -> list[Line]:
             if kinds["link"]:
                 lines[-1].link_chars += len(text.strip())
 
-    while tag := TAG.search(page, at):
+    # Behind the last end of a tag nothing can be one, however many begin.
+    end_of_tags = page.rfind(">") + 1
+    while tag := TAG.search(page, at, end_of_tags):
         add(page[at : tag.start()])
-        at = tag.end()
+        at = len(page) if tag[0].startswith("<!--") and not tag[0].endswith("-->") else tag.end()
         name = (tag[2] or "").lower()
         if not name:
             continue
@@ -127,7 +137,7 @@ def text_lines(page: str) -> list[Line]:
             names[name] += 1
             kinds[kind] += 1
         if name not in INLINE:
-            lines.append(Line(kinds["article"] > 0))
+            lines.append(Line(kinds["article"] > 0, heading=not tag[1] and name in HEADINGS))
     add(page[at:])
     return lines
 
@@ -138,17 +148,19 @@ def main_text(page: str) -> str:
     blocks = [(text, line) for text, line in blocks if text]
     # Link text counts against a line, so lists of links never look dense.
     weight = [max(0, len(text) - 2 * line.link_chars) for text, line in blocks]
-    if any(line.marked for _, line in blocks):
-        weight = [SURGE_CHARS for _, line in blocks if line.marked]
-        blocks = [block for block in blocks if block[1].marked]
+    if 2 * sum(w for w, (_, line) in zip(weight, blocks) if line.marked) > sum(weight):
+        weight = [max(w, MARKED_LINE_CHARS) if line.marked else 0 for w, (_, line) in zip(weight, blocks)]
     if not any(weight):
         return ""
     sums = np.convolve(weight, np.ones(WINDOW_LINES))[WINDOW_LINES - 1 :]
     dense = np.flatnonzero(sums >= min(SURGE_CHARS, sums.max()))
     end = min(dense[-1] + WINDOW_LINES, len(blocks))
-    # Headings before the surge belong to it; scraps after the last full line do not.
+    # Headings before the surge belong to it; scraps after its last full line or sentence do not.
     first = next(i for i in range(dense[0], end) if weight[i])
-    last = max((i for i in range(first, end) if weight[i] >= min(FULL_LINE_CHARS, max(weight))), default=first)
+    while first and blocks[first - 1][1].heading and weight[first - 1]:
+        first -= 1
+    full = min(FULL_LINE_CHARS, max(weight))
+    last = max(i for i in range(first, end) if weight[i] >= full or (weight[i] and blocks[i][0].endswith(SENTENCE_ENDS)))
     return "\n\n".join(text for text, _ in blocks[first : last + 1])
 
 

@@ -21,12 +21,10 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.expressions import whole_text
 from tradelens.plans.tables import read_table
-from tradelens.sinks.files import checkpointed
+from tradelens.sinks.files import checkpointed, stored
 
 # Places in an epoch's order are 63-bit hashes; three digits of 8 bits leave a few rows at most.
 _PLACE_BITS, _DIGIT_BITS, _DIGITS = 63, 8, 3
-# Most leaves whose plan is sent to every task; more are joined by shuffling.
-MAX_BROADCAST_LEAVES = 100_000
 
 
 def approximate_tokens(text: Column) -> Column:
@@ -73,16 +71,24 @@ def leaf_budgets(
     """The columns of ``leaves`` (the ``levels`` and ``tokens``) and each leaf's ``budget`` in tokens.
 
     ``weights`` has a mapping per level from the level's value to its weight among its siblings;
-    values that it doesn't name weigh 1.
+    values that it doesn't name weigh 1. A node can take what its leaves can; one of weight 0 takes
+    nothing, nor does anything below it.
     """
     shares = leaves.select(*levels, "tokens", F.lit(float(budget)).alias("budget"))
-    for depth, (level, by_value) in enumerate(zip(levels, weights, strict=True), 1):
-        given = [F.when(F.col(level) == value, F.lit(float(w))) for value, w in by_value.items()]
+    weight = [
+        F.coalesce(*(F.when(F.col(level) == value, F.lit(float(w))) for value, w in by_value.items()), F.lit(1.0))
+        for level, by_value in zip(levels, weights, strict=True)
+    ]
+    for depth in range(1, len(levels) + 1):
         node, parents = list(levels[:depth]), list(levels[: depth - 1])
+        is_open = F.lit(True)
+        for below in weight[depth:]:
+            is_open &= below > 0
         nodes = shares.groupBy(*node).agg(
-            (F.sum("tokens") * max_epochs).alias("capacity"), F.first("budget").alias("budget")
+            (F.sum(F.when(is_open, F.col("tokens")).otherwise(0)) * max_epochs).alias("capacity"),
+            F.first("budget").alias("budget"),
         )
-        nodes = share_budget(nodes.withColumn("weight", F.coalesce(*given, F.lit(1.0))), parents)
+        nodes = share_budget(nodes.withColumn("weight", weight[depth - 1]), parents)
         shares = _join_null_safe(shares.drop("budget"), nodes.select(*node, F.col("share").alias("budget")), node)
     return shares
 
@@ -160,9 +166,7 @@ def mix_sources(
     )
     counted = rows.select(*names, F.col("n_tokens").alias("tokens"), "order").transform(checkpointed)
     leaves = counted.groupBy(*names).agg(F.sum("tokens").alias("tokens")).transform(checkpointed)
-    totals = leaves.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).first()
-
-    budget = totals["tokens"] if budget_tokens is None else budget_tokens
+    budget = (leaves.agg(F.sum("tokens")).first()[0] or 0) if budget_tokens is None else budget_tokens
     epochs = F.floor(F.col("budget") / F.nullif("tokens", F.lit(0)))
     plan = (
         leaf_budgets(leaves, names, weights, budget, max_epochs)
@@ -170,20 +174,18 @@ def mix_sources(
         .withColumn("budget", F.floor(F.col("budget") + 0.001))
         .withColumn("epochs", F.coalesce(epochs, F.lit(0)))
         .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens"))
-        .transform(checkpointed)
+        .transform(stored, "mixing-plan")
     )
-    small = totals["n"] <= MAX_BROADCAST_LEAVES
-    send = F.broadcast if small else (lambda df: df)
-    places = _join_null_safe(counted, send(plan.select(*names, "epochs")), names).select(
+    places = _join_null_safe(counted, plan.select(*names, "epochs"), names).select(
         *names, "tokens", _place(F.col("order"), F.col("epochs")).alias("place")
     )
     ends = _prefix_ends(places, plan, names)
-    plan = _join_null_safe(plan.select(*names, "epochs", "rest"), ends, names, "left").transform(checkpointed)
+    plan = _join_null_safe(plan.select(*names, "epochs", "rest"), ends, names, "left").transform(stored, "mixing-plan")
 
     in_prefix = (F.col("rest") > 0) & (_place(F.col("order"), F.col("epochs")) <= F.col("last_place"))
     taken = F.col("epochs") + F.when(in_prefix, 1).otherwise(0)
     return (
-        _join_null_safe(rows, send(plan), names)
+        _join_null_safe(rows, plan, names)
         .withColumn("taken", taken)
         .where(F.col("taken") > 0)
         .select("doc", *names, "n_tokens", F.explode(F.sequence(F.lit(0), F.col("taken") - 1)).alias("epoch"))

@@ -128,8 +128,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_batches(batches, "text"):
-        # Half of each hash is enough to compare two texts.
-        sets = [np.unique(shingle_set(t).astype(np.uint32)).tobytes() for t in texts]
+        sets = [shingle_set(t).tobytes() for t in texts]
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], names=["node", "shingles"])
 
 
@@ -138,7 +137,7 @@ def _similar(threshold: float):
         for batch in batches:
             keep = []
             for a, b in zip(batch["of_a"], batch["of_b"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint32) for s in (a, b))
+                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
                 if min(len(x), len(y)) < threshold * max(len(x), len(y)):
                     keep.append(False)
                     continue
@@ -218,7 +217,7 @@ def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 64):
             part = batch.slice(start, 64)
-            sets = [np.frombuffer(s.as_buffer(), np.int32) for s in part["shingles"]]
+            sets = [np.frombuffer(s.as_buffer(), np.int64) for s in part["shingles"]]
             sizes = np.array([len(s) for s in sets], np.int32)
             owner = pa.array(np.repeat(np.arange(len(sets)), sizes))
             columns = [part["node"].take(owner), part["component"].take(owner), pa.array(sizes).take(owner)]
@@ -234,7 +233,7 @@ def _rare_shingle_pairs(members: DataFrame, shingles: DataFrame, threshold: floa
     common shingle so early in both that enough shingles follow it; only such pairs are returned.
     """
     sets = shingles.join(members.select("node", "component").distinct(), "node").select("node", "component", "shingles")
-    held = sets.mapInArrow(_exploded, "node long, component long, size int, shingle int").transform(checkpointed)
+    held = sets.mapInArrow(_exploded, "node long, component long, size int, shingle long").transform(checkpointed)
     # Shingles of one holder link nothing. They come first in the order, so their number is enough.
     holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").transform(checkpointed)
     ordered = (

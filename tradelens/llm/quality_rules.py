@@ -21,9 +21,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.expressions import let, white_space_words, whole_text
+from tradelens.llm.expressions import free_names, let, white_space_words, whole_text
 from tradelens.plans.tables import read_table
-from tradelens.sinks.files import checkpointed, stored
+from tradelens.sinks.files import checkpointed
 
 COUNTS = (
     "n_words",
@@ -210,50 +210,68 @@ def fit_vote_model(
     return model
 
 
-def score_quality(
-    docs: DataFrame,
-    keep: Sequence[str],
-    text_col: str = "text",
-    rules: Sequence[Rule] = RULES,
-    min_words: int = 50,
-    max_repeat_share: float = 0.5,
-    min_posterior: float = 0.5,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Verdict:
+    """When a document is kept: it has ``min_words`` words, of which no more than ``max_repeat_share`` are in
+    repeated three-word windows, and the votes of ``rules`` make it good with ``min_posterior``."""
+
+    rules: Sequence[Rule] = RULES
+    min_words: int = 50
+    max_repeat_share: float = 0.5
+    min_posterior: float = 0.5
+
+    def votes(self, counts: str) -> Column:
+        """The rules' votes on the struct column ``counts`` of :data:`COUNTS`."""
+
+        def true(condition: str) -> Column:
+            return F.expr(re.sub(r"\b(" + "|".join(COUNTS) + r")\b", rf"`{counts}`.\1", condition))
+
+        return F.array(*(F.when(true(r.bad), -1).when(true(r.good), 1).otherwise(0) for r in self.rules))
+
+    def base_failed(self, counts: str) -> Column:
+        n = F.col(counts)["n_words"]
+        return (n < self.min_words) | (F.col(counts)["n_repeat_words"] > self.max_repeat_share * n)
+
+    def fit(self, counted: DataFrame, counts: str) -> VoteModel:
+        # The rules judge what the base rules leave; short texts would pass for a kind of their own.
+        left = counted.where(~self.base_failed(counts))
+        return fit_vote_model(left.select(self.votes(counts).alias("votes")), len(self.rules))
+
+
+def _with_counts(docs: DataFrame, text_col: str, counts: str) -> DataFrame:
+    # Behind an explode, the counts are computed once per row however many conditions read them.
+    return docs.withColumn(counts, F.explode(F.array(text_counts(whole_text(text_col)))))
+
+
+def score_quality(docs: DataFrame, keep: Sequence[str], text_col: str = "text", verdict: Verdict = Verdict()) -> DataFrame:
     """One row per row of ``docs``: the columns ``keep``, then one struct column ``quality``.
 
-    ``quality`` holds :data:`COUNTS`, ``base_failed`` (fewer than ``min_words`` words, or more
-    than ``max_repeat_share`` of them in repeated three-word windows), ``posterior`` and
-    ``kept`` (not ``base_failed``, and a posterior of at least ``min_posterior``). A NULL text
+    ``quality`` holds :data:`COUNTS`, ``base_failed``, ``posterior`` and ``kept`` (see :class:`Verdict`). A NULL text
     counts as empty, and an empty text fails. Repeated rows each get their own row. The
     column ``quality`` replaces one of that name in ``keep``.
     """
-    kept_columns = [docs[f"`{c}`"] for c in keep if c != "quality"]
-    # One pass over the texts: later steps read the counts from a compressed table.
-    counted = docs.select(*kept_columns, text_counts(whole_text(text_col)).alias("quality")).transform(stored, "text-counts")
-    votes = F.array(*(F.when(_on_counts(r.bad), -1).when(_on_counts(r.good), 1).otherwise(0) for r in rules))
-    n = F.col("quality.n_words")
-    base_failed = (n < min_words) | (F.col("quality.n_repeat_words") > max_repeat_share * n)
-    # The rules judge what the base rules leave; short texts would pass for a kind of their own.
-    model = fit_vote_model(counted.where(~base_failed).select(votes.alias("votes")), len(rules))
-    posterior = posterior_good(votes, model)
+    kept_columns = [F.col(f"`{c}`") for c in keep if c != "quality"]
+    counted = _with_counts(docs, text_col, "quality").select(*kept_columns, "quality").transform(checkpointed)
+    posterior = posterior_good(verdict.votes("quality"), verdict.fit(counted, "quality"))
+    base_failed = verdict.base_failed("quality")
     return counted.withColumn(
         "quality",
         F.col("quality")
         .withField("base_failed", base_failed)
         .withField("posterior", posterior)
-        .withField("kept", ~base_failed & (posterior >= min_posterior)),
+        .withField("kept", ~base_failed & (posterior >= verdict.min_posterior)),
     )
 
 
-def _on_counts(condition: str) -> Column:
-    """A rule's condition, with its counts read from the ``quality`` struct."""
-    return F.expr(re.sub(r"\b(" + "|".join(COUNTS) + r")\b", r"quality.\1", condition))
-
+def filter_by_quality(docs: DataFrame, text_col: str = "text", verdict: Verdict = Verdict()) -> DataFrame:
+    """The rows of ``docs`` that :func:`score_quality` keeps, with their columns unchanged.
 
-def filter_by_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns unchanged."""
-    scored = score_quality(docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text")), ["doc"])
-    return scored.where("quality.kept").select("doc.*")
+    The texts are counted twice, once for the model and once for the verdicts, so none is ever stored or shuffled.
+    """
+    (counts,) = free_names(docs, "counts")
+    counted = _with_counts(docs, text_col, counts)
+    posterior = posterior_good(verdict.votes(counts), verdict.fit(counted, counts))
+    return counted.where(~verdict.base_failed(counts) & (posterior >= verdict.min_posterior)).drop(counts)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
