@@ -31,8 +31,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without the runs of 200 bytes that occur elsewhere; documents left empty go."""
-    cut = remove_repeated_text(docs, whole_characters=True)
-    return cut.withColumn("text", F.col("kept").cast("string")).where("trim(text) != ''").select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    cut = remove_repeated_text(docs.select("text", F.struct(*others).alias("others")), whole_characters=True)
+    return cut.select(F.col("kept").cast("string").alias("text"), "others.*").where("trim(text) != ''").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,13 +7,16 @@ staging folders created in the same call are removed.
 
 from __future__ import annotations
 
-import gc
 import tempfile
-import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's own switch for deleting an action's shuffle files at its end.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _jvm(spark: SparkSession):
     return spark.sparkContext._jvm
@@ -126,23 +129,29 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
     return root
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the checkpoint folder, where its lineage ends."""
-    ensure_checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes the shuffle files of each action when it ends.
 
+    Otherwise they stay until the driver happens to collect garbage, which may be long after a job with several
+    large passes has filled the executors' disks. The results of these actions are stored, so nothing needs the files again.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
 
-def release_finished_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of results that nothing refers to any more.
 
-    It does so when the driver collects garbage, which may be long after a job with
-    several large passes has filled the executors' disks.
-    """
-    # Python's references go first; the second round finds what they held on the JVM's side.
-    for _ in range(2):
-        gc.collect()
-        _jvm(spark).System.gc()
-        time.sleep(0.5)
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the checkpoint folder, where its lineage ends."""
+    ensure_checkpoint_folder(df.sparkSession)
+    with _freeing_shuffles(df.sparkSession):
+        return df.checkpoint()
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -156,5 +165,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The planner knows the true size of a stored table, so it sends one to every task only where it is small.
     """
     path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with _freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
