@@ -7,7 +7,9 @@ staging folders created in the same call are removed.
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -154,6 +156,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return df.checkpoint()
 
 
+def release_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of earlier results that nothing refers to any more.
+
+    Actions of this module free theirs by themselves. Those of a caller stay until the driver collects garbage, so
+    a job that needs much disk calls this before its largest pass.
+    """
+    # Python's references go first; the second round finds what they held on the JVM's side.
+    for _ in range(2):
+        gc.collect()
+        _jvm(spark).System.gc()
+        time.sleep(0.5)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for an intermediate table, under the session's checkpoint folder."""
     return f"{ensure_checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
