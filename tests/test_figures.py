@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens.operators.medians import exact_median_by
-from tradelens.plans.figures import publish_trade_profiles
+from tradelens.plans.figures import price_indexes, publish_trade_profiles, trade_profiles, trade_trend
 from tradelens.plans.harmonise import harmonise_rows
 from tradelens.plans.specialisation import complexity_scores
 from tradelens.sinks.files import scratch_folder
@@ -169,3 +169,13 @@ def test_profiles_replace_earlier_ones_as_a_whole(spark):
         ("Chile", 2002, 90.0, 0.0, 90.0, 1.0, 0.5, None),
         ("Fiji", 2002, 0.0, 0.0, 0.0, 0.0, None, None),
     ]
+
+
+def test_first_and_last_storable_years_are_no_neighbours(spark):
+    schema = "country string, year int, commodity_code string, flow string, price double, unit string, amount double, category string"
+    rows = [("Peru", year, "01", "Export", 4.0, "kg", 2.0, "a") for year in (-(2**31), 2000, 2**31 - 1)]
+    figures = spark.createDataFrame(rows, schema)
+    years = {year for _, year, *_ in rows}
+    assert {(r.year, r.growth) for r in trade_trend(figures).collect()} == {(y, None) for y in years}
+    assert {(r.year, r.export_growth) for r in trade_profiles(figures).collect()} == {(y, None) for y in years}
+    assert {(r.year, r.base_year) for r in price_indexes(figures).collect()} == {(y, y) for y in years}

@@ -48,7 +48,7 @@ def _single_goods(figures: DataFrame) -> DataFrame:
 def _year_before(keys: list[str], column: str) -> Column:
     """``column`` of the calendar year before, NULL where that year has no row."""
     in_time = Window.partitionBy(*keys).orderBy("year")
-    return F.when(F.lag("year").over(in_time) == F.col("year") - 1, F.lag(column).over(in_time))
+    return F.when(F.lag("year").over(in_time) + 1 == F.col("year"), F.lag(column).over(in_time))
 
 
 def trade_profiles(figures: DataFrame) -> DataFrame:
@@ -136,11 +136,11 @@ def trade_trend(figures: DataFrame) -> DataFrame:
         .transform(files.stored, "category-sums")
     )
     reported = sums.select("country", "flow", "year").distinct()
-    reported_before = reported.withColumns({"year": F.col("year") + 1, "both": F.lit(True)})
+    reported_before = reported.withColumns({"year": F.try_add("year", F.lit(1)), "both": F.lit(True)})
     both = reported.join(reported_before, ["country", "flow", "year"])
     # Each sum counts in its own year, and as the year before in the next one.
     own = sums.select("*", F.lit(0.0).alias("before"))
-    following = sums.select("country", "flow", F.col("year") + 1, "category", F.lit(0.0), F.col("value").alias("before"))
+    following = sums.select("country", "flow", F.try_add("year", F.lit(1)), "category", F.lit(0.0), F.col("value").alias("before"))
     comparable = F.col("both").isNotNull()
     return (
         own.union(following)
