@@ -132,7 +132,7 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within this block, Spark deletes the shuffle files of each action when it ends.
 
     Otherwise they stay until the driver happens to collect garbage, which may be long after a job with several
@@ -152,7 +152,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the checkpoint folder, where its lineage ends."""
     ensure_checkpoint_folder(df.sparkSession)
-    with _freeing_shuffles(df.sparkSession):
+    with freeing_shuffles(df.sparkSession):
         return df.checkpoint()
 
 
@@ -180,6 +180,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The planner knows the true size of a stored table, so it sends one to every task only where it is small.
     """
     path = scratch_folder(df.sparkSession, name)
-    with _freeing_shuffles(df.sparkSession):
+    with freeing_shuffles(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
