@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tradelens.operators.ordering import order_report, with_position
 from tradelens.plans.batch import header_leak_audit, warn_on_leaks
 from tradelens.plans.reports import REPORTS, ReportParams
 from tradelens.plans.text_jobs import run_all_from_text, text_transactions, write_text_report
+from tradelens.sinks import files
 from tradelens.sinks.text import format_report, write_report
 from tradelens.sources.tables import read_published
 
@@ -169,3 +171,17 @@ def test_full_batch_leaves_nothing_cached(spark, tmp_path):
     src = write_lines(tmp_path, "in.csv", LINES)
     run_all_from_text(spark, src, str(tmp_path / "results")).collect()
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+@pytest.mark.parametrize("keep", [files.checkpointed, lambda df: files.stored(df, "kept")])
+def test_stored_results_leave_no_shuffle_files(spark, keep):
+    def shuffle_files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {str(found.apply(i)) for i in range(found.size()) if "shuffle_" in str(found.apply(i))}
+
+    before = shuffle_files()
+    kept = keep(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    deadline = time.monotonic() + 20  # they are deleted in the background
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert shuffle_files() <= before and kept.count() == 10

@@ -136,7 +136,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within this block, Spark deletes the shuffle files of each action when it ends.
 
     Otherwise they stay until the driver happens to collect garbage, which may be long after a job with several
-    large passes has filled the executors' disks. The results of these actions are stored, so nothing needs the files again.
+    large passes has filled the executors' disks. Only DataFrames made within the block count. The results of these actions are stored, so nothing needs the files again.
     """
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
@@ -153,7 +153,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the checkpoint folder, where its lineage ends."""
     ensure_checkpoint_folder(df.sparkSession)
     with freeing_shuffles(df.sparkSession):
-        return df.checkpoint()
+        # Spark reads its switch when a DataFrame is made, so ``df`` itself would keep its shuffles.
+        return df.select("*").checkpoint()
 
 
 def release_finished_shuffles(spark: SparkSession) -> None:
