@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.plans import batch, raw_feed, typed_table
 from tradelens.plans.reports import REPORTS
+from tradelens.sources.records import line_status
 
 
 def plan_text(df) -> str:
@@ -54,3 +58,11 @@ def test_full_batch_scans_its_source_once(spark, small_dir):
 def test_raw_scan_reads_only_the_line_text(spark, small_dir):
     physical = plan_text(raw_feed.transactions_by_year(spark, small_dir))
     assert "ReadSchema: struct<value:string>" in physical
+
+
+def test_line_status_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    lines = spark.range(1).select(F.col("id").alias("line_no"), F.col("id").cast("string").alias("value"))
+    line_status(lines, keep=("line_no", "value")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets methods of more than 8,000 bytes of bytecode for ever.
+    assert sizes and max(sizes) <= 8000

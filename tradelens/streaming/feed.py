@@ -126,7 +126,12 @@ def quarantine_writer(accepted: str, quarantine: str) -> Callable[[DataFrame, in
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = f"{batch_id}-{uuid.uuid4().hex}"
-        status = line_status(batch, keep=("file_name", "line_no", "value")).persist()
+        status = line_status(batch, keep=("file_name", "line_no", "value"))
+        # Accepted lines are kept as fields only, so the stored batch doesn't hold their text twice.
+        # One column of whole rows is stored much faster than a compressed column for each field.
+        status = status.withColumn("value", F.when(F.col("status") != "accepted", F.col("value")))
+        stored = status.select(F.struct("*").alias("line")).persist()
+        status = stored.select("line.*")
         try:
             ok = status.where(F.col("status") == "accepted")
             typed = type_fields(ok, keep=("file_name", "line_no"))
@@ -136,7 +141,7 @@ def quarantine_writer(accepted: str, quarantine: str) -> Callable[[DataFrame, in
             )
             bad.write.parquet(f"{quarantine}/attempt={attempt}")
         finally:
-            status.unpersist()
+            stored.unpersist()
         spark = batch.sparkSession
         for table in (accepted, quarantine):
             files.make_dirs(spark, f"{table}/{_COMMITS}")
